@@ -182,20 +182,28 @@ class RankGraph:
             reached = reached.unionByName(self.hot_edges.join(F.broadcast(hot_ranks), "src"))
         return reached
 
-    def step(self, ranks: DataFrame) -> DataFrame:
-        """One damped update of the live pages in ``ranks``."""
+    def step(self, ranks: DataFrame, keep_previous: bool = False) -> DataFrame:
+        """One damped update of the live pages in ``ranks``.
+
+        With ``keep_previous`` the result also carries each page's rank before
+        the step (``previous``), brought along by the page's pseudo edge.
+        """
+        pseudo = F.col("pseudo")
         sent = self._reach(ranks).select(
             F.col("dst").alias("page"),
-            F.when(F.col("pseudo"), F.lit(0.0))
+            F.when(pseudo, F.lit(0.0))
             .otherwise(F.col("n") * F.try_divide(F.col("rank"), F.col("out_degree")))
             .alias("amount"),
-            F.when(F.col("pseudo"), F.col("out_degree")).alias("own_degree"),
-        )
-        totals = sent.groupBy("page").agg(
-            F.sum("amount").alias("inbound"), F.max("own_degree").alias("out_degree")
+            F.when(pseudo, F.col("out_degree")).alias("own_degree"),
+            F.when(pseudo, F.col("rank")).alias("own_rank"),
         )
+        aggs = [F.sum("amount").alias("inbound"), F.max("own_degree").alias("out_degree")]
+        if keep_previous:
+            aggs.append(F.max("own_rank").alias("previous"))
+        totals = sent.groupBy("page").agg(*aggs)
         return totals.where(F.col("out_degree").isNotNull()).select(
-            "page", damped(F.col("inbound"), self.damping).alias("rank"), "out_degree"
+            "page", damped(F.col("inbound"), self.damping).alias("rank"), "out_degree",
+            *(["previous"] if keep_previous else []),
         )
 
     def run(self, ranks: DataFrame, steps: int,
@@ -212,12 +220,14 @@ class RankGraph:
         return ranks
 
     def in_neighbour_contenders(self, ranks: DataFrame) -> DataFrame:
-        """``(page, neighbour, neighbour_rank)`` for each distinct live link u -> v, u != v."""
-        live = ranks.select(F.col("page").alias("dst"))
+        """``(page, neighbour, neighbour_rank)`` for each distinct link u -> v from a live u, u != v.
+
+        Targets that are no longer live still appear; callers join the result
+        to the live pages.
+        """
         return (
             self._reach(ranks)
             .where(~F.col("pseudo") & (F.col("src") != F.col("dst")))
-            .join(live, "dst", "left_semi")
             .select(F.col("dst").alias("page"), F.col("src").alias("neighbour"),
                     F.col("rank").alias("neighbour_rank"))
         )
@@ -260,22 +270,29 @@ def pagerank_until_stable(ranks: DataFrame, links: DataFrame, tolerance: float =
                           checkpoint_every: int = 1) -> tuple[DataFrame, int]:
     """Step until no page's rank moves by more than ``tolerance``; returns (ranks, steps).
 
-    The change test is a distributed ``max(abs(delta))`` over a join of two
-    consecutive checkpointed rank frames; only that one number reaches the driver.
+    Each step's result carries the previous rank, so the change test is one
+    distributed ``max(abs(rank - previous))`` over the cached step; only that
+    number reaches the driver.  Lineage is cut every ``checkpoint_every`` steps.
     """
     graph = RankGraph.build(ranks, links, damping)
-    current = cut_lineage(graph.ranks)
+    current = graph.ranks
+    cached = []
     steps = 0
-    while steps < max_steps:
-        nxt = cut_lineage(graph.step(current)) if checkpoint_every == 1 else graph.step(current)
-        steps += 1
-        delta = (
-            nxt.alias("n").join(current.alias("c"), "page")
-            .agg(F.max(F.abs(F.col("n.rank") - F.col("c.rank"))))
-            .first()[0]
-        )
-        current = nxt
-        if delta is None or delta <= tolerance:
-            break
-    graph.close()
-    return current, steps
+    try:
+        while steps < max_steps:
+            nxt = graph.step(current, keep_previous=True)
+            steps += 1
+            nxt = cut_lineage(nxt) if steps % checkpoint_every == 0 else nxt.persist()
+            delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("previous")))).first()[0]
+            for old in cached:
+                old.unpersist()
+            cached = [nxt]
+            current = nxt.drop("previous")
+            if delta is None or delta <= tolerance:
+                break
+        result = cut_lineage(current)
+    finally:
+        for old in cached:
+            old.unpersist()
+        graph.close()
+    return result, steps

@@ -45,6 +45,17 @@ def block_links(dump: DataFrame, *extra: str) -> DataFrame:
     return _distinct_blocks(compact).withColumn("src", W.title_to_name(F.col("title")))
 
 
+def block_edges(blocks: DataFrame) -> DataFrame:
+    """``(record_id, src, dst)`` edges of already de-duplicated blocks (stream-safe: no shuffle)."""
+    record = F.col("record")
+    usable = blocks.where(W.is_usable_block(record))
+    return usable.select(
+        "record_id",
+        W.title_to_name(W.block_title(record)).alias("src"),
+        F.explode(W.link_targets(W.block_body(record))).alias("dst"),
+    )
+
+
 def extract_pages(dump: DataFrame) -> DataFrame:
     """``(record_id, title, text)`` for every distinct usable block."""
     record = F.col("record")

@@ -1,0 +1,55 @@
+"""Versioned snapshot tables for exactly-once upserts from ``foreachBatch``.
+
+A streaming job that must *replace* rows (upsert a page's links, retract a
+target, update a window count) writes each micro-batch's full new table to
+``<path>/v=<batch_id>``.  A version is published when the file committer has
+written its ``_SUCCESS`` marker, so readers only ever see complete tables and
+keep reading the previous version while a new one is being written.  A batch
+replayed after a failure recomputes from the last version before it and
+overwrites its own folder, so replays never apply a batch twice.
+
+Old versions are left in place; expiring them is a maintenance job's task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+PREFIX = "v="
+MARKER = "_SUCCESS"
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def versions(self) -> list[int]:
+        """Published versions, oldest first (folder listing only, on the driver)."""
+        fs, root = self._fs_path(self.path)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
+                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
+                if fs.exists(marker):
+                    found.append(int(name[len(PREFIX):]))
+        return sorted(found)
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        """The newest published version (older than ``before`` when given), or None."""
+        versions = [v for v in self.versions() if before is None or v < before]
+        if not versions:
+            return None
+        return self.spark.read.parquet(f"{self.path}/{PREFIX}{versions[-1]}")
+
+    def commit(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as version ``version``; it is published when the write completes."""
+        df.write.mode("overwrite").parquet(f"{self.path}/{PREFIX}{version}")
