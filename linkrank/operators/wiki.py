@@ -19,6 +19,18 @@ from linkrank.functions import wikitext as W
 from linkrank.functions.ranking import INITIAL_RANK
 
 
+def explode_entries(df: DataFrame, array, alias: str, *keep) -> DataFrame:
+    """One row per entry of ``array`` with the ``keep`` columns; empty arrays give no row.
+
+    Uses ``explode_outer`` and drops the null entries afterwards (entries here
+    are never null).  A plain ``explode`` makes the optimizer infer a
+    ``size(array) > 0`` filter and push it below the projection, which would
+    evaluate the whole parsing expression behind ``array`` a second and third
+    time for every block.
+    """
+    return df.select(*keep, F.explode_outer(array).alias(alias)).where(F.col(alias).isNotNull())
+
+
 def _distinct_blocks(df: DataFrame) -> DataFrame:
     """One row per ``record_id``.
 
@@ -48,12 +60,11 @@ def block_links(dump: DataFrame, *extra: str) -> DataFrame:
 def block_edges(blocks: DataFrame) -> DataFrame:
     """``(record_id, src, dst)`` edges of already de-duplicated blocks (stream-safe: no shuffle)."""
     record = F.col("record")
-    usable = blocks.where(W.is_usable_block(record))
-    return usable.select(
-        "record_id",
-        W.title_to_name(W.block_title(record)).alias("src"),
-        F.explode(W.link_targets(W.block_body(record))).alias("dst"),
+    usable = blocks.where(W.is_usable_block(record)).select(
+        "record_id", W.title_to_name(W.block_title(record)).alias("src"),
+        W.link_targets(W.block_body(record)).alias("targets"),
     )
+    return explode_entries(usable, F.col("targets"), "dst", "record_id", "src")
 
 
 def extract_pages(dump: DataFrame) -> DataFrame:
@@ -67,7 +78,7 @@ def extract_pages(dump: DataFrame) -> DataFrame:
 
 def extract_link_tokens(pages: DataFrame) -> DataFrame:
     """Every bracketed token of each page body: ``(record_id, title, token)``, repeats kept."""
-    return pages.select("record_id", "title", F.explode(W.link_tokens(F.col("text"))).alias("token"))
+    return explode_entries(pages, W.link_tokens(F.col("text")), "token", "record_id", "title")
 
 
 def filter_article_links(tokens: DataFrame) -> DataFrame:
@@ -93,7 +104,7 @@ def link_edges(dump: DataFrame, normalize_titles: bool = True, keep_record: bool
     blocks = block_links(dump)
     src = F.col("src") if normalize_titles else F.col("title")
     cols = (["record_id"] if keep_record else []) + [src.alias("src")]
-    return blocks.select(*cols, F.explode("targets").alias("dst"))
+    return explode_entries(blocks, F.col("targets"), "dst", *cols)
 
 
 def build_adjacency(edges: DataFrame, initial_rank: float = INITIAL_RANK) -> DataFrame:

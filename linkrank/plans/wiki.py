@@ -68,7 +68,7 @@ class DumpGraph:
         blocks = WK.block_links(read_dump(spark, base_dir))
         self.blocks = blocks.persist() if cache else blocks
         src = F.col("src") if normalize_titles else F.col("title")
-        self.edges = self.blocks.select(src.alias("src"), F.explode("targets").alias("dst"))
+        self.edges = WK.explode_entries(self.blocks, F.col("targets"), "dst", src.alias("src"))
         self.ranks0 = WK.graph_ranks(self.edges)
 
     def vertices(self) -> DataFrame:
