@@ -84,8 +84,13 @@ def sum_inbound_shares(shares: DataFrame) -> DataFrame:
 
 
 def pagerank_step(state: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """One damped update of ``(page, rank, links)``; every page and its links are kept."""
-    inbound = sum_inbound_shares(drop_red_links(rank_shares(state), state))
+    """One damped update of ``(page, rank, links)``; every page and its links are kept.
+
+    Shares are summed per target first (map-side partial sums, so a target
+    linked from everywhere never gathers its shares in one task); the left
+    join from the pages then drops the sums of red links.
+    """
+    inbound = sum_inbound_shares(rank_shares(state))
     return (
         state.join(inbound, "page", "left")
         .select("page", damped(F.col("inbound"), damping).alias("rank"), "links")
