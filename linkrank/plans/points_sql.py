@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the point jobs in :mod:`linkrank.plans.points`.
+"""Answer SQL (DuckDB dialect) of the point jobs in :mod:`linkrank.plans.points`.
 
 Each constant states what the job of the same name returns, over a view
 ``sample_points``.  Tests run them in DuckDB and compare the Spark jobs'

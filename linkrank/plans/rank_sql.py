@@ -1,6 +1,6 @@
-"""SQL text of damped rank steps and peeling rounds, for the reference SQL of the jobs.
+"""SQL text of damped rank steps and peeling rounds, for the answer SQL of the jobs.
 
-The reference SQL states what a ranking or peeling job returns in plain
+The answer SQL states what a ranking or peeling job returns in plain
 set-at-a-time SQL (DuckDB dialect), one materialised CTE per step, so tests can
 compare a Spark job with an independent engine.  The helpers here only build
 that text; they take the names of CTEs holding

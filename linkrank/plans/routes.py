@@ -64,6 +64,17 @@ def route_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return _ranked(spark, base_dir)
 
 
+def route_rank_to_tolerance(spark: SparkSession, base_dir: str, tolerance: float = 1e-10,
+                            max_steps: int = 500) -> DataFrame:
+    """Route ranks run until no airport's rank moves more than ``tolerance`` in a step."""
+    ranks0, edges = _route_graph(spark, base_dir)
+    try:
+        ranks, steps = R.pagerank_until_stable(ranks0, edges, tolerance, max_steps)
+    finally:
+        edges.unpersist()
+    return ranks.select(F.col("page").alias("airport_id"), "rank", F.lit(steps).cast("int").alias("steps"))
+
+
 def route_rank_top_named(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most important airports with their codes and names, best first."""
     best = _ranked(spark, base_dir).orderBy(F.col("rank").desc(), F.col("airport_id").asc()).limit(k)

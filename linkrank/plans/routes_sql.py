@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the route jobs in :mod:`linkrank.plans.routes`.
+"""Answer SQL (DuckDB dialect) of the route jobs in :mod:`linkrank.plans.routes`.
 
 Each constant states what the job of the same name returns, over views
 ``route_legs`` and ``airports``.  Tests run them in DuckDB and compare the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the saved-state jobs in :mod:`linkrank.plans.saved_state`.
+"""Answer SQL (DuckDB dialect) of the saved-state jobs in :mod:`linkrank.plans.saved_state`.
 
 Each constant states what the job of the same name returns, over a view
 ``link_state`` of the table.  Tests run them in DuckDB and compare the Spark

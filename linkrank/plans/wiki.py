@@ -164,6 +164,34 @@ def rank_mass_by_step(spark: SparkSession, base_dir: str, steps: int = RANK_STEP
         graph.close()
 
 
+def rank_change_by_step(spark: SparkSession, base_dir: str, steps: int = RANK_STEPS) -> DataFrame:
+    """Largest and total absolute rank change of each step 1 … ``steps`` on the dump graph.
+
+    Shows how fast the ranking settles, to choose a step count or a tolerance.
+    Each step carries every page's previous rank through its own aggregation,
+    so the change needs no extra join; only one small row per step is kept.
+    """
+    graph = DumpGraph(spark, base_dir, cache=True)
+    rank_graph = R.RankGraph.build(graph.ranks0, graph.edges)
+    current = rank_graph.ranks
+    parts = []
+    try:
+        for k in range(1, steps + 1):
+            stepped = cut_lineage(rank_graph.step(current, keep_previous=True))
+            change = F.abs(F.col("rank") - F.col("previous"))
+            parts.append(stepped.agg(
+                F.lit(k).alias("step"), F.max(change).alias("max_change"), F.sum(change).alias("total_change"),
+            ))
+            current = stepped.drop("previous")
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        return cut_lineage(result)
+    finally:
+        rank_graph.close()
+        graph.close()
+
+
 def pagerank_to_tolerance(spark: SparkSession, base_dir: str, tolerance: float = 1e-10,
                           max_steps: int = 500) -> DataFrame:
     """Rank the dump graph until no rank moves more than ``tolerance`` in a step."""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the wiki dump jobs in :mod:`linkrank.plans.wiki`.
+"""Answer SQL (DuckDB dialect) of the wiki dump jobs in :mod:`linkrank.plans.wiki`.
 
 Each constant states what the job of the same name returns, over a view
 ``wiki_dump`` of the table.  Tests run them in DuckDB and compare the Spark
@@ -103,6 +103,17 @@ RANK_MASS_BY_STEP_SQL = with_ctes(
     + "\nUNION ALL ".join(_MASS_ROWS) + "\n) ORDER BY step",
 )
 
+_CHANGE_ROWS = [
+    f"SELECT {k} AS step, max(abs(a.rank - b.rank)) AS max_change, sum(abs(a.rank - b.rank)) AS total_change "
+    f"FROM step{k} a JOIN {'start' if k == 1 else f'step{k - 1}'} b USING (page)"
+    for k in range(1, 11)
+]
+RANK_CHANGE_BY_STEP_SQL = with_ctes(
+    GRAPH_CTES + [START_CTE] + _RANK_CTES,
+    "SELECT CAST(step AS INTEGER) AS step, max_change, total_change FROM (\n"
+    + "\nUNION ALL ".join(_CHANGE_ROWS) + "\n) ORDER BY step",
+)
+
 _PEEL_CTES, _LEADERS = peel_ctes("peel_", "start", "graph", "edges", rounds=10, steps=2)
 
 DUMP_TO_TOPIC_LEADERS_SQL = with_ctes(

@@ -1,4 +1,4 @@
-"""Each job with an exact answer equals its reference SQL run in DuckDB.
+"""Each job with an exact answer equals its answer SQL run in DuckDB.
 
 The comparison is on the multiset of rows; doubles may differ in the last
 bits because the engines add in different orders.
@@ -54,6 +54,7 @@ ITERATIVE = {
     "dump_to_ranking_literal": (wiki.dump_to_ranking_literal, wiki_sql.DUMP_TO_RANKING_LITERAL_SQL),
     "top_pages": (wiki.top_pages, wiki_sql.TOP_PAGES_SQL),
     "rank_mass_by_step": (wiki.rank_mass_by_step, wiki_sql.RANK_MASS_BY_STEP_SQL),
+    "rank_change_by_step": (wiki.rank_change_by_step, wiki_sql.RANK_CHANGE_BY_STEP_SQL),
     "dump_to_topic_leaders": (wiki.dump_to_topic_leaders, wiki_sql.DUMP_TO_TOPIC_LEADERS_SQL),
     "leader_round_sizes": (wiki.leader_round_sizes, wiki_sql.LEADER_ROUND_SIZES_SQL),
     "link_graph_summary": (wiki.link_graph_summary, wiki_sql.LINK_GRAPH_SUMMARY_SQL),

@@ -9,7 +9,7 @@ import math
 
 import pytest
 
-from linkrank.plans import points, routes, wiki, wiki_sql
+from linkrank.plans import points, routes, routes_sql, wiki, wiki_sql
 from linkrank.plans.rank_sql import rank_steps_ctes, with_ctes
 from tests.conftest import table_dir
 from tests.frames import duckdb_rows
@@ -101,3 +101,15 @@ def test_rank_to_tolerance_reaches_the_fixed_point(spark):
     assert len({r.steps for r in rows}) == 1 and rows[0].steps < 500
     for r in rows:
         assert math.isclose(r.rank, expected[r.page], rel_tol=1e-6)
+
+
+def test_route_rank_to_tolerance_reaches_the_fixed_point(spark):
+    steps, last = rank_steps_ctes("fx", "rstart", "rgraph", "redges", 150)
+    fixed = duckdb_rows(with_ctes(routes_sql.ROUTE_GRAPH_CTES + steps,
+                                  f"SELECT page AS airport_id, rank FROM {last}"), BASE)
+    expected = dict(zip(fixed["airport_id"], fixed["rank"]))
+    rows = routes.route_rank_to_tolerance(spark, BASE).collect()
+    assert {r.airport_id for r in rows} == set(expected)
+    assert len({r.steps for r in rows}) == 1
+    for r in rows:
+        assert math.isclose(r.rank, expected[r.airport_id], rel_tol=1e-6)
