@@ -22,6 +22,7 @@ from linkrank.operators import wiki as WK
 from linkrank.operators.topics import peel_topics
 from linkrank.session import cut_lineage, fresh_dir
 from linkrank.sources import state_lines as SL
+from linkrank.sources.dump import scan_tagged_records
 from linkrank.sources.tables import read_table
 
 RANK_STEPS = 10
@@ -92,6 +93,21 @@ def dump_to_link_state(spark: SparkSession, base_dir: str, out_dir: str | None =
     return state
 
 
+def build_link_graph(spark: SparkSession, path: str, normalize_titles: bool = True) -> DataFrame:
+    """Initial link graph straight from dump XML files: ``(page, 1.0, sorted links)``.
+
+    The files at ``path`` are scanned in parallel into ``<page>`` blocks
+    (see :func:`~linkrank.sources.dump.scan_tagged_records`); each scanned
+    block is one block, so it gets an id from its position in the scan.  The
+    rest is the same plan as :func:`dump_to_link_state`: parse, explode,
+    one aggregation by page.
+    """
+    blocks = scan_tagged_records(spark, path).select(
+        F.monotonically_increasing_id().alias("record_id"), "record"
+    )
+    return WK.build_adjacency(WK.link_edges(blocks, normalize_titles=normalize_titles))
+
+
 def _ranking(spark: SparkSession, base_dir: str, normalize_titles: bool, out_dir: str | None,
              purpose: str) -> DataFrame:
     graph = DumpGraph(spark, base_dir, normalize_titles, cache=True)

@@ -98,3 +98,18 @@ def test_ranking_lines_are_globally_sorted_in_part_file_order(spark, out_dir):
             values.extend(float(line.split("\t")[0]) for line in handle)
     assert len(values) == 5000
     assert values == sorted(values)
+
+
+def test_link_graph_from_dump_files_equals_the_graph_of_the_same_blocks(spark, tmp_path):
+    from linkrank.operators import wiki as WK
+    from linkrank.plans.wiki import build_link_graph
+
+    blocks = _blocks(120) + ["<page><title>Two Words</title><text>[[P1]] [[P1|again]] [[Missing]]</text></page>"]
+    folder = tmp_path / "dumps"
+    folder.mkdir()
+    (folder / "all.xml").write_text("<mediawiki>\n" + "\n".join(blocks) + "\n</mediawiki>\n", encoding="utf-8")
+    graph = {r.page: r.links for r in build_link_graph(spark, str(folder)).collect()}
+    table = spark.createDataFrame([(i, b) for i, b in enumerate(blocks)], "record_id BIGINT, record STRING")
+    expected = {r.page: r.links for r in WK.build_adjacency(WK.link_edges(table)).collect()}
+    assert graph == expected
+    assert graph["Two_Words"] == ["Missing", "P1", "P1"]
