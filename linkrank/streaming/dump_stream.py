@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from linkrank.operators import rank as R
 from linkrank.operators import wiki as WK
 from linkrank.sources.tables import WIKI_DUMP
-from linkrank.streaming.snapshots import SnapshotTable
+from linkrank.streaming.snapshots import BatchLog, SnapshotTable
+
+EDGE_SCHEMA = "src STRING, dst STRING"
 
 
 def read_block_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -114,18 +116,16 @@ def incremental_rank_refresh(spark: SparkSession, source_dir: str, table_dir: st
                              checkpoint_dir: str, steps: int = 10) -> DataFrame:
     """Re-rank all blocks so far after every batch; publish each complete ranking atomically.
 
-    Each batch's edges are written to their own folder (a replayed batch
-    overwrites its folder), then the whole graph so far is ranked from 1.0
-    and published as a new ranking version.
+    Each batch's edges are appended to a batch log (a replayed batch writes a
+    second, identical attempt that readers ignore), then the whole graph so
+    far is ranked from 1.0 and published as a new ranking version.
     """
-    edges_dir = f"{table_dir}/edges"
+    edge_log = BatchLog(spark, f"{table_dir}/edges")
     rankings = SnapshotTable(spark, f"{table_dir}/ranking")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        WK.block_edges(batch).select("src", "dst").write.mode("overwrite").parquet(
-            f"{edges_dir}/batch={batch_id}"
-        )
-        so_far = spark.read.parquet(edges_dir).where(F.col("batch") <= batch_id).select("src", "dst")
+        edge_log.append(WK.block_edges(batch).select("src", "dst"), batch_id)
+        so_far = edge_log.read(EDGE_SCHEMA, upto=batch_id)
         ranked = R.pagerank(WK.graph_ranks(so_far), so_far, steps).select("page", "rank")
         rankings.commit(ranked, batch_id)
 

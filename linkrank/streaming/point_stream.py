@@ -38,21 +38,19 @@ def stream_point_hit_ratio(spark: SparkSession, source_dir: str, table_dir: str,
                            checkpoint_dir: str) -> DataFrame:
     """Running pi estimate over distinct points, one published row per micro-batch.
 
-    The history table holds ``(batch, hits, total, estimate)`` after each
-    batch; the result is the latest row.
+    Each batch publishes a new version holding the running ``(hits, total,
+    estimate)``; the result is the latest version.
     """
     points = read_point_stream(spark, source_dir).dropDuplicates(["point_id"])
     totals = _totals(points)
 
+    history = SnapshotTable(spark, table_dir)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        row = batch.select(F.lit(batch_id).cast("long").alias("batch"), "hits", "total",
-                           _estimate().alias("estimate"))
-        row.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        history.commit(batch.select("hits", "total", _estimate().alias("estimate")), batch_id)
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
-    history = spark.read.parquet(table_dir)
-    last = history.agg(F.max("batch")).first()[0]
-    return history.where(F.col("batch") == last).select("hits", "total", "estimate")
+    return history.latest()
 
 
 def stream_daily_hit_ratio(spark: SparkSession, source_dir: str, table_dir: str,

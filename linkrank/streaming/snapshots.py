@@ -1,55 +1,107 @@
-"""Versioned snapshot tables for exactly-once upserts from ``foreachBatch``.
+"""Versioned tables for exactly-once results from ``foreachBatch``, without deleting anything.
 
 A streaming job that must *replace* rows (upsert a page's links, retract a
-target, update a window count) writes each micro-batch's full new table to
-``<path>/v=<batch_id>``.  A version is published when the file committer has
-written its ``_SUCCESS`` marker, so readers only ever see complete tables and
-keep reading the previous version while a new one is being written.  A batch
-replayed after a failure recomputes from the last version before it and
-overwrites its own folder, so replays never apply a batch twice.
-
-Old versions are left in place; expiring them is a maintenance job's task.
+target, update a window count) writes each micro-batch's full new table as a
+new version.  Every write goes to a folder of its own,
+``<path>/v=<version>-<attempt>``, and is published once the file committer has
+written its ``_SUCCESS`` marker: readers only ever see complete tables, and
+keep reading the previous version while a new one is being written.
+
+A micro-batch replayed after a failure recomputes from the last version before
+it and writes a second attempt of the same version.  Both attempts hold the
+same rows, and readers take one of them, so a replay never applies a batch
+twice.  Nothing is overwritten or deleted; expiring old versions is a
+maintenance job's task.
+
+:class:`BatchLog` is the append-only counterpart: one folder per micro-batch
+(again one per attempt), read back as the union of one complete attempt per
+batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "v="
 MARKER = "_SUCCESS"
 
 
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str):
+class _Folders:
+    """Complete ``<prefix><number>-<attempt>`` folders below one path (listing on the driver)."""
+
+    def __init__(self, spark: SparkSession, path: str, prefix: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.prefix = prefix
 
-    def _fs_path(self, path: str):
+    def _hadoop(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def versions(self) -> list[int]:
-        """Published versions, oldest first (folder listing only, on the driver)."""
-        fs, root = self._fs_path(self.path)
+    def complete(self) -> dict[int, str]:
+        """Number → folder of one complete attempt, for every number written so far."""
+        fs, root = self._hadoop(self.path)
         if not fs.exists(root):
-            return []
-        found = []
+            return {}
+        Path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        found: dict[int, str] = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
-                if fs.exists(marker):
-                    found.append(int(name[len(PREFIX):]))
-        return sorted(found)
+            if not name.startswith(self.prefix):
+                continue
+            number = name[len(self.prefix):].split("-", 1)[0]
+            if number.isdigit() and fs.exists(Path(status.getPath(), MARKER)):
+                key = int(number)
+                folder = f"{self.path}/{name}"
+                # Attempts of one number hold the same rows; pick one deterministically.
+                if key not in found or folder < found[key]:
+                    found[key] = folder
+        return found
+
+    def new_folder(self, number: int) -> str:
+        return f"{self.path}/{self.prefix}{number}-{uuid.uuid4().hex[:12]}"
+
+
+class SnapshotTable:
+    """A table replaced as a whole per version (one version per micro-batch)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._folders = _Folders(spark, path, PREFIX)
+
+    def versions(self) -> list[int]:
+        """Published versions, oldest first."""
+        return sorted(self._folders.complete())
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The newest published version (older than ``before`` when given), or None."""
-        versions = [v for v in self.versions() if before is None or v < before]
+        complete = self._folders.complete()
+        versions = [v for v in complete if before is None or v < before]
         if not versions:
             return None
-        return self.spark.read.parquet(f"{self.path}/{PREFIX}{versions[-1]}")
+        return self.spark.read.parquet(complete[max(versions)])
 
     def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as version ``version``; it is published when the write completes."""
-        df.write.mode("overwrite").parquet(f"{self.path}/{PREFIX}{version}")
+        """Write ``df`` as ``version``; it is published when the write completes."""
+        df.write.mode("errorifexists").parquet(self._folders.new_folder(version))
+
+
+class BatchLog:
+    """Append-only rows, one folder per micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._folders = _Folders(spark, path, "batch=")
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("errorifexists").parquet(self._folders.new_folder(batch_id))
+
+    def read(self, schema, upto: int | None = None) -> DataFrame:
+        """Rows of every batch up to ``upto`` (inclusive), one complete attempt each."""
+        folders = [f for b, f in sorted(self._folders.complete().items()) if upto is None or b <= upto]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)

@@ -126,3 +126,23 @@ def test_daily_ratio_counts_points_arriving_out_of_order(spark, tmp_path):
     rows = {str(r.day): (r.hits, r.total) for r in point_stream.stream_daily_hit_ratio(
         spark, landing, table, ckpt).collect()}
     assert rows == {"2024-03-01": (1, 2), "2024-03-07": (1, 1)}
+
+
+def test_a_replayed_version_is_read_once_and_nothing_is_deleted(spark, tmp_path):
+    from linkrank.streaming.snapshots import BatchLog, SnapshotTable
+
+    table = SnapshotTable(spark, str(tmp_path / "snap"))
+    table.commit(spark.createDataFrame([(1,)], "n INT"), 0)
+    table.commit(spark.createDataFrame([(2,)], "n INT"), 1)
+    table.commit(spark.createDataFrame([(2,)], "n INT"), 1)  # the replay of batch 1
+    assert table.versions() == [0, 1]
+    assert [r.n for r in table.latest().collect()] == [2]
+    assert [r.n for r in table.latest(before=1).collect()] == [1]
+    assert len(os.listdir(tmp_path / "snap")) == 3
+
+    log = BatchLog(spark, str(tmp_path / "log"))
+    log.append(spark.createDataFrame([(1,)], "n INT"), 0)
+    log.append(spark.createDataFrame([(2,)], "n INT"), 1)
+    log.append(spark.createDataFrame([(2,)], "n INT"), 1)
+    assert sorted(r.n for r in log.read("n INT").collect()) == [1, 2]
+    assert [r.n for r in log.read("n INT", upto=0).collect()] == [1]
