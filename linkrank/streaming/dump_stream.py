@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 from linkrank.operators import rank as R
 from linkrank.operators import wiki as WK
 from linkrank.sources.tables import WIKI_DUMP
-from linkrank.streaming.snapshots import BatchLog, SnapshotTable
+from linkrank.streaming.snapshots import BatchLog, BucketedTable, SnapshotTable
 
 EDGE_SCHEMA = "src STRING, dst STRING"
+STATE_SCHEMA = "page STRING, rank DOUBLE, links ARRAY<STRING>"
+PAIRS_SCHEMA = "target STRING, src STRING, n BIGINT"
+WANTED_SCHEMA = "target STRING, edges BIGINT, sources BIGINT"
+# Hash buckets of the streamed state tables; a micro-batch rewrites only the buckets it touches.
+STATE_BUCKETS = 64
 
 
 def read_block_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -51,17 +56,21 @@ def stream_dump_to_edges(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def stream_link_state_upsert(spark: SparkSession, source_dir: str, table_dir: str,
-                             checkpoint_dir: str) -> DataFrame:
-    """Keep a ``(page, rank, links)`` state table current: merge each batch's links by page."""
-    table = SnapshotTable(spark, table_dir)
+                             checkpoint_dir: str, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Keep a ``(page, rank, links)`` state table current: merge each batch's links by page.
+
+    The state is bucketed by a hash of the page; a batch reads and rewrites
+    only the buckets of the pages it brings, so its cost follows the batch.
+    """
+    table = BucketedTable(spark, table_dir, STATE_SCHEMA, buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        new = WK.build_adjacency(WK.block_edges(batch).select("src", "dst"))
-        previous = table.latest(before=batch_id)
-        if previous is None:
-            merged = new
-        else:
-            old, add = previous.alias("old"), new.alias("add")
+        new = WK.build_adjacency(WK.block_edges(batch).select("src", "dst")).persist()
+        try:
+            touched = table.touched(new, "page")
+            if not touched:
+                return
+            old, add = table.read(before=batch_id, buckets=touched).alias("old"), new.alias("add")
             merged = old.join(add, "page", "full").select(
                 "page", F.lit(1.0).alias("rank"),
                 F.array_sort(F.concat(
@@ -69,47 +78,55 @@ def stream_link_state_upsert(spark: SparkSession, source_dir: str, table_dir: st
                     F.coalesce(F.col("add.links"), F.array().cast("array<string>")),
                 )).alias("links"),
             )
-        table.commit(merged, batch_id)
+            # Untouched pages of a touched bucket are carried over unchanged by the full join.
+            table.commit(merged, batch_id, "page", touched)
+        finally:
+            new.unpersist()
 
     _run(read_block_stream(spark, source_dir).writeStream.foreachBatch(upsert), checkpoint_dir)
-    return table.latest()
+    return table.read()
 
 
 def stream_red_link_counts(spark: SparkSession, source_dir: str, table_dir: str,
-                           checkpoint_dir: str) -> DataFrame:
+                           checkpoint_dir: str, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Wanted pages (targets that are not pages) with link and source counts, kept current.
 
-    Each version holds the accumulated ``(target, src, n)`` link counts, the
-    pages seen so far, and the published result; a target is retracted as soon
-    as a block titled with its name arrives.
+    Three tables share one bucketing by name: accumulated ``(target, src, n)``
+    link counts (bucketed by target), the pages seen (bucketed by page) and
+    the published result.  A batch touches only the buckets of the targets and
+    page names it brings; a target is retracted as soon as a block titled
+    with its name arrives.
     """
-    pairs_table = SnapshotTable(spark, f"{table_dir}/pairs")
-    pages_table = SnapshotTable(spark, f"{table_dir}/pages")
-    result_table = SnapshotTable(spark, f"{table_dir}/wanted")
+    pairs_table = BucketedTable(spark, f"{table_dir}/pairs", PAIRS_SCHEMA, buckets)
+    pages_table = BucketedTable(spark, f"{table_dir}/pages", "page STRING", buckets)
+    result_table = BucketedTable(spark, f"{table_dir}/wanted", WANTED_SCHEMA, buckets)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        edges = WK.block_edges(batch)
-        new_pairs = edges.groupBy(F.col("dst").alias("target"), "src").agg(F.count(F.lit(1)).alias("n"))
-        new_pages = edges.select(F.col("src").alias("page")).distinct()
-        old_pairs = pairs_table.latest(before=batch_id)
-        old_pages = pages_table.latest(before=batch_id)
-        pairs = new_pairs if old_pairs is None else old_pairs.unionByName(new_pairs).groupBy(
-            "target", "src").agg(F.sum("n").alias("n"))
-        pages = new_pages if old_pages is None else old_pages.unionByName(new_pages).distinct()
-        pairs_table.commit(pairs, batch_id)
-        pages_table.commit(pages, batch_id)
-        pairs = pairs_table.latest()
-        pages = pages_table.latest()
-        wanted = pairs.join(pages.withColumnRenamed("page", "target"), "target", "left_anti")
-        result_table.commit(
-            wanted.groupBy("target").agg(
+        edges = WK.block_edges(batch).persist()
+        try:
+            new_pairs = edges.groupBy(F.col("dst").alias("target"), "src").agg(F.count(F.lit(1)).alias("n"))
+            new_pages = edges.select(F.col("src").alias("page")).distinct()
+            touched = pairs_table.touched(new_pairs, "target") | pages_table.touched(new_pages, "page")
+            if not touched:
+                return
+            pairs = pairs_table.read(before=batch_id, buckets=touched).unionByName(new_pairs).groupBy(
+                "target", "src").agg(F.sum("n").alias("n"))
+            pages = pages_table.read(before=batch_id, buckets=touched).unionByName(new_pages).distinct()
+            pairs_table.commit(pairs, batch_id, "target", touched)
+            pages_table.commit(pages, batch_id, "page", touched)
+            pairs = pairs_table.read(buckets=touched)
+            pages = pages_table.read(buckets=touched)
+            wanted = pairs.join(pages.withColumnRenamed("page", "target"), "target", "left_anti")
+            counts = wanted.groupBy("target").agg(
                 F.sum("n").cast("long").alias("edges"), F.count(F.lit(1)).alias("sources")
-            ),
-            batch_id,
-        )
+            )
+            # A touched bucket may end up with no wanted target; it is published empty.
+            result_table.commit(counts, batch_id, "target", touched)
+        finally:
+            edges.unpersist()
 
     _run(read_block_stream(spark, source_dir).writeStream.foreachBatch(update), checkpoint_dir)
-    return result_table.latest()
+    return result_table.read()
 
 
 def incremental_rank_refresh(spark: SparkSession, source_dir: str, table_dir: str,

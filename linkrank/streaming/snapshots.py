@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PREFIX = "v="
 MARKER = "_SUCCESS"
@@ -105,3 +106,65 @@ class BatchLog:
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
+
+
+BUCKET = "__bucket"
+LIVE = "__live"
+
+
+class BucketedTable:
+    """A keyed table split into ``buckets`` by a hash of its key; a version rewrites only touched buckets.
+
+    Layout: ``<path>/v=<version>-<attempt>/__bucket=<b>/``.  The current
+    content of bucket ``b`` is its folder in the newest complete version that
+    wrote it.  A micro-batch reads the buckets its keys fall into, merges, and
+    writes just those buckets as a new version, so its cost follows the batch
+    rather than the whole table.  Every touched bucket gets one marker row
+    (dropped on read), so a bucket that becomes empty is published as empty.
+    Replays write another identical attempt, as in :class:`SnapshotTable`;
+    nothing is overwritten or deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int = 64):
+        self.spark = spark
+        self.schema = schema
+        self.buckets = buckets
+        self._folders = _Folders(spark, path, PREFIX)
+
+    def bucket_of(self, key) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def touched(self, df: DataFrame, key: str) -> set[int]:
+        """Bucket numbers of ``df``'s keys: at most ``buckets`` small integers reach the driver."""
+        return {r[0] for r in df.select(self.bucket_of(F.col(key))).distinct().collect()}
+
+    def _bucket_folders(self, before: int | None = None) -> dict[int, str]:
+        fs, _ = self._folders._hadoop(self._folders.path)
+        Path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        latest: dict[int, str] = {}
+        for version, folder in sorted(self._folders.complete().items()):
+            if before is not None and version >= before:
+                continue
+            for status in fs.listStatus(Path(folder)):
+                name = status.getPath().getName()
+                if name.startswith(f"{BUCKET}="):
+                    latest[int(name.split("=", 1)[1])] = f"{folder}/{name}"
+        return latest
+
+    def read(self, before: int | None = None, buckets=None) -> DataFrame:
+        """Current rows (as of versions older than ``before``), optionally of some buckets only."""
+        folders = [f for b, f in sorted(self._bucket_folders(before).items()) if buckets is None or b in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(f"{self.schema}, {LIVE} BOOLEAN").parquet(*folders)
+        return stored.where(F.col(LIVE)).drop(LIVE)
+
+    def commit(self, df: DataFrame, version: int, key: str, buckets: set[int]) -> None:
+        """Write the full new content of ``buckets`` (every key of ``df`` must fall into them)."""
+        rows = df.select(*df.columns, self.bucket_of(F.col(key)).alias(BUCKET), F.lit(True).alias(LIVE))
+        marks = self.spark.createDataFrame([(b,) for b in sorted(buckets)], f"{BUCKET} INT").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields],
+            F.col(BUCKET), F.lit(False).alias(LIVE),
+        )
+        rows.unionByName(marks).write.mode("errorifexists").partitionBy(BUCKET).parquet(
+            self._folders.new_folder(version))

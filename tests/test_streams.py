@@ -146,3 +146,24 @@ def test_a_replayed_version_is_read_once_and_nothing_is_deleted(spark, tmp_path)
     log.append(spark.createDataFrame([(2,)], "n INT"), 1)
     assert sorted(r.n for r in log.read("n INT").collect()) == [1, 2]
     assert [r.n for r in log.read("n INT", upto=0).collect()] == [1]
+
+
+def test_bucketed_table_rewrites_only_touched_buckets_and_publishes_empty_ones(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from linkrank.streaming.snapshots import BucketedTable
+
+    table = BucketedTable(spark, str(tmp_path / "b"), "k STRING, n INT", buckets=4)
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k STRING, n INT")
+    table.commit(first, 0, "k", table.touched(first, "k"))
+    victim = table.bucket_of(F.lit("k7"))
+    bucket = spark.range(1).select(victim).first()[0]
+    survivors = table.read(buckets={bucket}).where(F.col("k") != "k7")
+    table.commit(survivors, 1, "k", {bucket})
+    rows = {r.k: r.n for r in table.read().collect()}
+    assert "k7" not in rows and len(rows) == 39
+    assert {r.k for r in table.read(before=1).collect()} == {f"k{i}" for i in range(40)}
+    empty = spark.createDataFrame([], "k STRING, n INT")
+    table.commit(empty, 2, "k", {bucket})
+    left = {r.k for r in table.read().collect()}
+    assert left and all(spark.range(1).select(table.bucket_of(F.lit(k))).first()[0] != bucket for k in left)
