@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from linkrank.sources.tables import ROUTE_LEGS
 from linkrank.streaming.dump_stream import _run
-from linkrank.streaming.snapshots import SnapshotTable
+from linkrank.streaming.snapshots import BucketedTable
 
 LATE_LEGS = "14 days"
+HOURLY_SCHEMA = "window_start TIMESTAMP, origin_id BIGINT, legs BIGINT"
+# Hash buckets of the hourly table; a micro-batch rewrites only the buckets of the hours it updates.
+HOUR_BUCKETS = 64
 
 
 def read_leg_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -34,11 +37,13 @@ def stream_leg_dedup(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def stream_hourly_departures(spark: SparkSession, source_dir: str, table_dir: str,
-                             checkpoint_dir: str, lateness: str = LATE_LEGS) -> DataFrame:
+                             checkpoint_dir: str, lateness: str = LATE_LEGS,
+                             buckets: int = HOUR_BUCKETS) -> DataFrame:
     """Legs per origin airport and UTC departure hour, counting legs reported up to 14 days late.
 
     The watermark on departure time keeps window and de-duplication state for
-    ``lateness``; updated window counts are upserted into a snapshot table.
+    ``lateness``; updated window counts are upserted into a table bucketed by
+    hour, so a batch rewrites only the buckets of the hours it updates.
     """
     legs = (
         read_leg_stream(spark, source_dir)
@@ -48,15 +53,19 @@ def stream_hourly_departures(spark: SparkSession, source_dir: str, table_dir: st
     counts = legs.groupBy(F.window("departed_at", "1 hour"), "origin_id").agg(
         F.count(F.lit(1)).alias("legs")
     )
-    table = SnapshotTable(spark, table_dir)
+    table = BucketedTable(spark, table_dir, HOURLY_SCHEMA, buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select(F.col("window.start").alias("window_start"), "origin_id", "legs")
-        previous = table.latest(before=batch_id)
-        merged = updated if previous is None else previous.join(
-            updated.select("window_start", "origin_id"), ["window_start", "origin_id"], "left_anti"
-        ).unionByName(updated)
-        table.commit(merged, batch_id)
+        updated = batch.select(F.col("window.start").alias("window_start"), "origin_id", "legs").persist()
+        try:
+            touched = table.touched(updated, "window_start")
+            if not touched:
+                return
+            kept = table.read(before=batch_id, buckets=touched).join(
+                updated.select("window_start", "origin_id"), ["window_start", "origin_id"], "left_anti")
+            table.commit(kept.unionByName(updated), batch_id, "window_start", touched)
+        finally:
+            updated.unpersist()
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir)
-    return table.latest()
+    return table.read()
