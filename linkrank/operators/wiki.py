@@ -76,6 +76,19 @@ def extract_pages(dump: DataFrame) -> DataFrame:
     return _distinct_blocks(pages)
 
 
+def block_tokens(dump: DataFrame) -> DataFrame:
+    """Every bracketed token of each distinct usable block: ``(record_id, title, token)``.
+
+    Tokens are found before copies are removed, so the de-duplicating shuffle
+    moves token arrays rather than page bodies.
+    """
+    record = F.col("record")
+    compact = dump.where(W.is_usable_block(record)).select(
+        "record_id", W.block_title(record).alias("title"), W.link_tokens(W.block_body(record)).alias("tokens"),
+    )
+    return explode_entries(_distinct_blocks(compact), F.col("tokens"), "token", "record_id", "title")
+
+
 def extract_link_tokens(pages: DataFrame) -> DataFrame:
     """Every bracketed token of each page body: ``(record_id, title, token)``, repeats kept."""
     return explode_entries(pages, W.link_tokens(F.col("text")), "token", "record_id", "title")

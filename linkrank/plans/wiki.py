@@ -44,7 +44,7 @@ def extract_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_link_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bracketed token of each usable body, before link filtering."""
-    return WK.extract_link_tokens(extract_pages(spark, base_dir))
+    return WK.block_tokens(read_dump(spark, base_dir))
 
 
 def filter_article_links(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,3 +66,13 @@ def test_plan_depth_does_not_grow_with_steps(spark):
     finally:
         rank_graph.close()
         graph.close()
+
+
+@pytest.mark.parametrize("job", [wiki.link_edges, wiki.extract_link_tokens, wiki.filter_article_links,
+                                 wiki.dump_to_link_state])
+def test_shuffles_never_carry_page_bodies(spark, job, tmp_path):
+    df = job(spark, BASE, str(tmp_path / "out")) if job is wiki.dump_to_link_state else job(spark, BASE)
+    df.collect()
+    for line in _plan(df).splitlines():
+        if "Exchange hashpartitioning" in line:
+            assert "record#" not in line and "text#" not in line, line
