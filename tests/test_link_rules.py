@@ -109,3 +109,13 @@ def test_record_with_nested_markup_is_one_row(spark):
     tokens = [r.token for r in WK.extract_link_tokens(WK.extract_pages(dump)).collect()]
     assert tokens[0].startswith("[[File:X.png")
     assert [r.dst for r in WK.link_edges(dump).where(F.col("dst") == "Outer").collect()] == ["Outer"]
+
+
+def test_step_by_step_operators_equal_the_fused_edge_extraction(spark):
+    dump = _dump(spark, [_row(1, _block("My Page", BODY)), _row(2, _block("Other Page", "[[My Page]] [[x|y]]"))])
+    tokens = WK.filter_article_links(WK.extract_link_tokens(WK.extract_pages(dump)))
+    stepwise = Counter((r.src, r.dst) for r in WK.resolve_link_targets(tokens).collect())
+    fused = Counter((r.src, r.dst) for r in WK.link_edges(dump).collect())
+    assert stepwise == fused
+    literal = Counter((r.src, r.dst) for r in WK.resolve_link_targets(tokens, normalize_titles=False).collect())
+    assert ("Other Page", "My_Page") in literal
