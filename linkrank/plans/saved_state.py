@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import rank as R
 from linkrank.operators import topics as TP
-from linkrank.session import cut_lineage, fresh_dir
+from linkrank.session import cut_lineage, fresh_dir, shuffle_partitions
 from linkrank.sources import state_lines as SL
 from linkrank.sources.tables import read_table
 
@@ -147,14 +147,16 @@ def resume_ranking_from_saved_step(spark: SparkSession, base_dir: str, run_name:
     remaining = max(total_steps - saved_step, 0)
     if remaining > 0:
         graph = R.RankGraph.build(ranks, R.state_links(state))
+        links = _links_by_page(state)
         ranks = graph.ranks
         try:
             for n in range(saved_step + 1, saved_step + remaining + 1):
                 ranks = cut_lineage(graph.step(ranks))
-                saved = ranks.select("page", "rank").join(state.select("page", "links"), "page")
+                saved = ranks.select("page", "rank").join(links, "page")
                 SL.write_link_state(saved, f"{out_dir}/step={n}")
         finally:
             graph.close()
+            links.unpersist()
     ranked = ranks.select("page", "rank")
     SL.write_ranking(ranked, f"{out_dir}/ranking")
     return R.order_by_rank(ranked)
@@ -176,9 +178,18 @@ def saved_rank_drift(spark: SparkSession, base_dir: str, run_name: str = MAIN_RU
     )
 
 
+def _links_by_page(state: DataFrame) -> DataFrame:
+    """``(page, links)`` hash-partitioned on the page and cached, for joins repeated every step.
+
+    Saving state after each step or round joins the new ranks to the link
+    lists; with the lists partitioned once, those joins move only the ranks.
+    """
+    return state.select("page", "links").repartition(shuffle_partitions(state.sparkSession), "page").persist()
+
+
 def _peel_and_save(spark: SparkSession, state: DataFrame, first_round: int, out_dir: str,
                    rounds: int = ROUNDS) -> DataFrame:
-    links = state.select("page", "links")
+    links = _links_by_page(state)
 
     def save(rnd: int, survivors: DataFrame) -> None:
         rows = survivors.select("page", "rank").join(links, "page").withColumn(
@@ -186,10 +197,13 @@ def _peel_and_save(spark: SparkSession, state: DataFrame, first_round: int, out_
         )
         SL.write_link_state(rows, f"{out_dir}/survivors/round={rnd + 1}", with_round=True)
 
-    leaders = cut_lineage(TP.peel_state(
-        state.select("page", "rank", "links"), first_round=first_round,
-        last_round=rounds - 1, on_round=save,
-    ))
+    try:
+        leaders = cut_lineage(TP.peel_state(
+            state.select("page", "rank", "links"), first_round=first_round,
+            last_round=rounds - 1, on_round=save,
+        ))
+    finally:
+        links.unpersist()
     SL.write_topic_leaders(leaders, f"{out_dir}/leaders")
     return leaders
 
