@@ -27,7 +27,7 @@ def _records(body_list, title_list):
     ]
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(body_list=bodies, title_list=titles)
 def test_edges_equal_plain_python(spark, body_list, title_list):
     rows = _records(body_list, title_list)
@@ -37,7 +37,7 @@ def test_edges_equal_plain_python(spark, body_list, title_list):
     assert actual == expected
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(body_list=bodies, title_list=titles)
 def test_tokens_equal_plain_python(spark, body_list, title_list):
     rows = _records(body_list, title_list)

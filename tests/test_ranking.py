@@ -138,3 +138,20 @@ def test_best_in_neighbour_breaks_ties_by_name(spark):
     )
     best = {r.page: r.neighbour for r in TP.best_in_neighbour(neighbours).collect()}
     assert best == {"v": "a", "w": "z"}
+
+
+def test_ranking_order_is_ascending_with_ties_by_name(spark):
+    ranking = spark.createDataFrame(
+        [("b", 0.5), ("a", 0.5), ("c", 2.0), ("Z", 0.15), ("ä", 0.5)], "page STRING, rank DOUBLE")
+    rows = [(r.page, r.rank) for r in R.order_by_rank(ranking.repartition(3)).collect()]
+    assert rows == [("Z", 0.15), ("a", 0.5), ("b", 0.5), ("ä", 0.5), ("c", 2.0)]
+    best_first = [r.page for r in R.order_by_rank(ranking, ascending=False).collect()]
+    assert best_first == ["c", "a", "b", "ä", "Z"]
+
+
+def test_dump_ranking_rows_come_in_rank_order(spark):
+    from linkrank.plans import wiki
+    from tests.conftest import table_dir
+
+    rows = [(r.rank, r.page) for r in wiki.dump_to_ranking(spark, table_dir("sf0.001")).collect()]
+    assert rows == sorted(rows)
