@@ -125,10 +125,17 @@ def build_adjacency(edges: DataFrame, initial_rank: float = INITIAL_RANK) -> Dat
 
     Links keep repeats and self-links and are sorted by code point.  A page
     with no accepted link has no edge and therefore no row.
+
+    Edges are first counted per ``(page, target)`` pair, with map-side partial
+    counts, so a page whose blocks repeat many times (a page re-emitted on
+    every edit) sends each distinct target once, not once per occurrence; the
+    list is rebuilt from the counts.
     """
-    return edges.groupBy(F.col("src").alias("page")).agg(
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    entries = F.array_sort(F.collect_list(F.struct("dst", "n")))
+    return pairs.groupBy(F.col("src").alias("page")).agg(
         F.lit(float(initial_rank)).alias("rank"),
-        F.array_sort(F.collect_list("dst")).alias("links"),
+        F.flatten(F.transform(entries, lambda e: F.array_repeat(e["dst"], e["n"]))).alias("links"),
     )
 
 
