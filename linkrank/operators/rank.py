@@ -130,11 +130,15 @@ class RankGraph:
         spark = ranks.sparkSession
         partitions = shuffle_partitions(spark)
         ranks = ranks.persist()
-        total = ranks.agg(F.sum("out_degree")).first()[0] or 0
+        total, largest = ranks.agg(F.sum("out_degree"), F.max("out_degree")).first()
+        total, largest = total or 0, largest or 0
         chunk = max(MIN_CHUNK, math.ceil(total / partitions))
         # At most total / chunk <= partitions pages can be hot, so their names
         # are collected and shipped to every task as a small local table.
-        hot_names = [r[0] for r in ranks.where(F.col("out_degree") > chunk).select("page").collect()]
+        hot_names = (
+            [r[0] for r in ranks.where(F.col("out_degree") > chunk).select("page").collect()]
+            if largest > chunk else []
+        )
         page_type = ranks.schema["page"].dataType
         hot = spark.createDataFrame([(p,) for p in hot_names],
                                     T.StructType([T.StructField("src", page_type)]))
