@@ -18,13 +18,13 @@ which splits the state once into
 * ``edges``: distinct ``(src, dst, n, pseudo)`` rows, red links already
   removed, hash-partitioned and sorted on ``src`` and cached once.
 
-A step's aggregation by target leaves the new ranks hash-partitioned on the
-page, exactly like the edges on their source, so the next step joins them
-without moving the edges: each step costs one shuffle, of partially
-aggregated sums whose map-side phase also collapses hub targets.  Every page also carries one *pseudo* self-edge of weight zero; it
-brings the page's own row through the same join so a page without in-links
-keeps its row, removed pages vanish, and the plan grows linearly with the step
-count (it is cut by reliable checkpoints every few steps).
+A step joins the ranks to the cached edges on the source without moving the
+edges, then sums the shares per target: the shuffles of a step carry only
+ranks and partially aggregated sums, whose map-side phase also collapses hub
+targets.  Every page also carries one *pseudo* self-edge of weight zero; it
+brings the page's own row through the same join, so a page without in-links
+keeps its row and removed pages vanish.  The plan grows linearly with the step
+count and is cut by reliable checkpoints every few steps.
 
 Skew: a source page may own a large share of all edges.  Sources whose
 out-degree exceeds ``|E| / P`` (``P`` = shuffle partitions) are *hot*; their
