@@ -113,3 +113,21 @@ def test_link_graph_from_dump_files_equals_the_graph_of_the_same_blocks(spark, t
     expected = {r.page: r.links for r in WK.build_adjacency(WK.link_edges(table)).collect()}
     assert graph == expected
     assert graph["Two_Words"] == ["Missing", "P1", "P1"]
+
+
+def test_malformed_blocks_and_lines_go_to_quarantine(spark, tmp_path):
+    from linkrank.plans import saved_state, wiki
+    from tests.conftest import table_dir
+
+    base = table_dir("sf0.01")
+    quality = wiki.dump_block_quality(spark, base, quarantine_dir=str(tmp_path / "blocks"))
+    bad_blocks = {r.record_id for r in quality.where("status != 'ok'").collect()}
+    held = spark.read.parquet(str(tmp_path / "blocks"))
+    assert bad_blocks and {r.record_id for r in held.collect()} == bad_blocks
+    assert held.where("status = 'ok' OR record IS NULL").count() == 0
+
+    parsed = saved_state.parse_link_state(spark, base, quarantine_dir=str(tmp_path / "lines"))
+    bad_lines = {r.line_id for r in parsed.where("NOT ok").collect()}
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    assert bad_lines and {r.line_id for r in lines.collect()} == bad_lines
+    assert lines.where("line IS NULL").count() == 0
