@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.attention_lm import score_documents
 from linkrank.llm.bpe import encoding_digests, tokenizer_json
 from linkrank.llm.html import extract_main_text
 from linkrank.llm.jaccard import near_duplicate_groups
 from linkrank.llm.langid import document_languages, fit, page_languages
 from linkrank.llm.lines import dedup_lines
+from linkrank.llm.neardup import near_duplicate_vectors
 from linkrank.llm.packing import pack_documents
 from linkrank.llm.quality import quality_verdicts
 from linkrank.llm.storage import read
@@ -65,3 +67,13 @@ def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def shingle_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group of near duplicates that each document belongs to."""
     return near_duplicate_groups(read(spark, base_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under the attention model and under a unigram model."""
+    return score_documents(read(spark, base_dir, "documents"), tokenizer_json())
+
+
+def embedding_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate group and number of links of every embedding."""
+    return near_duplicate_vectors(read(spark, base_dir, "embeddings"))
