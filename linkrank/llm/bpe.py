@@ -20,9 +20,9 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,7 +158,7 @@ def library_pieces(tokenizer_json: str) -> Callable[[list[bytes]], dict[bytes, t
 
     def encode(pieces: list[bytes]) -> dict[bytes, tuple[bytes, bytes]]:
         found = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        return {p: (np.array(e.ids, dtype="<u4").tobytes(), b"") for p, e in zip(pieces, found, strict=True)}
+        return {p: (struct.pack(f"<{len(e.ids)}I", *e.ids), b"") for p, e in zip(pieces, found, strict=True)}
 
     return encode
 
@@ -183,6 +183,18 @@ class PieceCache:
             yield b"".join([f[0] for f in found]), b"".join([f[1] for f in found])
 
 
+@lru_cache(maxsize=1)
+def trie_cache(tokenizer_json: str) -> PieceCache:
+    """The cache that all tasks of one Python worker share."""
+    return PieceCache(TrieEncoder(tokenizer_json).pieces)
+
+
+@lru_cache(maxsize=1)
+def library_cache(tokenizer_json: str) -> PieceCache:
+    """Like ``trie_cache``, but filled by the tokenizers library and without decoded forms."""
+    return PieceCache(library_pieces(tokenizer_json))
+
+
 def in_steps(texts: list, chars: int = 4_000_000) -> Iterator[slice]:
     """Slices of a batch with about ``chars`` characters each, or one longer text."""
     start = held = 0
@@ -205,7 +217,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = PieceCache(TrieEncoder(tokenizer_json).pieces)
+        cache = trie_cache(tokenizer_json)
         for batch in batches:
             for part in in_steps(batch["text"].tolist()):
                 found = list(cache([words(t) for t in batch["text"].iloc[part]]))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.bpe import in_steps
 from linkrank.llm.components import components
 from linkrank.llm.shingles import fingerprints, shingle_sets
-from linkrank.llm.storage import keep
+from linkrank.llm.storage import keep, small_side
 from linkrank.session import shuffle_partitions
 
 PERCENT = 75
@@ -63,6 +63,9 @@ def signatures(docs: DataFrame) -> DataFrame:
     return found.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
 
 
+#: Bytes of a shingle's hash that tell it from others between tasks.
+KEPT_BYTES = 6
+
 PACKED = "part int, nodes binary, sizes binary, counts binary, shingles binary, rarity binary"
 
 
@@ -75,18 +78,28 @@ def _packed(part: np.ndarray, parts: int, node: np.ndarray, nodes: np.ndarray, s
     for p in np.flatnonzero(np.diff(bounds)):
         own = order[bounds[p]:bounds[p + 1]]
         at, counts = np.unique(node[own], return_counts=True)
-        rows.append((p, nodes[at].tobytes(), sizes[at].astype(np.int64).tobytes(), counts.astype(np.uint32).tobytes(),
-                     shingles[own].tobytes(), rarity[own].astype(np.uint32).tobytes() if rarity is not None else b""))
+        rows.append((p, nodes[at].tobytes(), sizes[at].astype(np.uint32).tobytes(), counts.astype(np.uint32).tobytes(),
+                     _cut(shingles[own]), np.minimum(rarity[own], 65535).astype(np.uint16).tobytes() if rarity is not None else b""))
     return pd.DataFrame(rows, columns=["part", "nodes", "sizes", "counts", "shingles", "rarity"])
 
 
+def _cut(shingles: np.ndarray) -> bytes:
+    return np.ascontiguousarray(shingles).view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes()
+
+
+def _restored(cut: bytes) -> np.ndarray:
+    out = np.zeros((len(cut) // KEPT_BYTES, 8), dtype=np.uint8)
+    out[:, :KEPT_BYTES] = np.frombuffer(cut, dtype=np.uint8).reshape(-1, KEPT_BYTES)
+    return out.reshape(-1).view(np.uint64)
+
+
 def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
     def column(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(rows[name]), dtype=kind)
 
     counts = column("counts", np.uint32)
-    return (np.repeat(column("nodes", np.int64), counts), np.repeat(column("sizes", np.int64), counts),
-            column("shingles", np.uint64), column("rarity", np.uint32))
+    return (np.repeat(column("nodes", np.int64), counts), np.repeat(column("sizes", np.uint32).astype(np.int64), counts),
+            _restored(b"".join(rows["shingles"])), column("rarity", np.uint16))
 
 
 def _dealt_shingles(docs: DataFrame, parts: int) -> DataFrame:
@@ -102,6 +115,7 @@ def _dealt_shingles(docs: DataFrame, parts: int) -> DataFrame:
                 seen.update(nodes[new].tolist())
                 node = np.repeat(np.arange(len(nodes)), sizes)
                 own = new[node]
+                shingles >>= np.uint64(64 - 8 * KEPT_BYTES)
                 yield _packed((shingles[own] % np.uint64(parts)).astype(np.int64), parts, node[own], nodes, sizes,
                               shingles[own])
 
@@ -141,7 +155,7 @@ def _active_nodes(rows: pd.DataFrame) -> pd.DataFrame:
         spare = held - least_overlap(size)
         if spare >= 0:
             own = shingles[start:stop]
-            out.append((nodes[start], size, own.tobytes(), own[:spare + 1].view(np.int64).tolist()))
+            out.append((nodes[start], size, _cut(own), own[:spare + 1].view(np.int64).tolist()))
     return pd.DataFrame(out, columns=["node", "size", "shingles", "prefix"])
 
 
@@ -205,17 +219,21 @@ def _search(rows: pd.DataFrame) -> pd.DataFrame:
     found = []
     for _, chunk in rows.groupby(["block", "chunk"]):
         if len(chunk) > 1:
-            chunk = chunk.sort_values(["listed", "asks"], ascending=False).drop_duplicates("node")
+            roles = chunk.groupby("node")[["asks", "listed"]].any()
+            chunk = chunk.drop_duplicates("node")
             node = chunk["node"].to_numpy()
-            links = search_chunk(chunk["size"].to_numpy(), [np.frombuffer(s, dtype=np.uint64) for s in chunk["shingles"]],
-                                 chunk["asks"].to_numpy(), chunk["listed"].to_numpy())
+            links = search_chunk(chunk["size"].to_numpy(), [*map(_restored, chunk["shingles"])],
+                                 roles["asks"].loc[node].to_numpy(), roles["listed"].loc[node].to_numpy())
             found += [(node[a], node[b]) for a, b in links]
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _links(chunks: DataFrame, tasks: int) -> DataFrame:
-    """Search chunks; many small ones share a task."""
-    return (chunks.withColumn("task", F.pmod(F.xxhash64("block", "chunk"), F.lit(tasks)))
+def _links(active: DataFrame, roles: DataFrame) -> DataFrame:
+    """Search the chunks that ``roles`` puts the nodes in; many small ones share a task."""
+    tasks = shuffle_partitions(active.sparkSession) * 4
+    roles = small_side(keep(roles, "roles"))
+    return (active.drop("prefix").join(roles, "node")
+            .withColumn("task", F.pmod(F.xxhash64("block", "chunk"), F.lit(tasks)))
             .groupBy("task").applyInPandas(_search, "a long, b long"))
 
 
@@ -231,36 +249,35 @@ def similar_nodes(docs: DataFrame, n_shingles: int) -> DataFrame:
                .where("leader != last").drop("last"))
     near = components(postings.join(leaders, "shingle").select(F.col("node").alias("a"), F.col("leader").alias("b")))
     blocks = near.unionByName(near.select(F.col("root").alias("node"), "root").distinct()).withColumnRenamed("root", "block")
-    placed = keep(active.drop("prefix").join(blocks, "node"), "blocks")
-
     by_hash = F.struct(F.xxhash64("node").alias("hash"), "node")
-    shape = placed.groupBy("block").agg(
+    shape = blocks.groupBy("block").agg(
         F.ceil(F.count("*") / CHUNK).alias("chunks"),
         F.array(F.min("node"), F.max("node"), F.min(by_hash)["node"], F.max(by_hash)["node"]).alias("hubs"))
-    sized = placed.join(keep(shape, "block-sizes"), "block")
-    own = sized.select("node", "size", "shingles", "block", F.pmod(F.xxhash64("node"), "chunks").alias("chunk"),
-                       F.lit(True).alias("asks"), F.lit(True).alias("listed"))
-    hubs = sized.where("chunks > 1 and array_contains(hubs, node)").select(
-        "node", "size", "shingles", "block", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
-        F.lit(False).alias("asks"), F.lit(True).alias("listed"))
-    tasks = shuffle_partitions(docs.sparkSession) * 4
-    links = keep(_links(own.unionByName(hubs), tasks), "links")
-
-    large = sized.where("chunks > 1")
-    if large.isEmpty():
-        return components(links)
+    placed = keep(blocks.join(shape, "block").select(
+        "node", "block", "chunks", F.pmod(F.xxhash64("node"), "chunks").alias("own"),
+        F.array_contains("hubs", F.col("node")).alias("hub")), "blocks")
+
+    every = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+    roles = placed.select("node", "block", F.explode(F.when(F.col("hub"), every).otherwise(F.array("own"))).alias("chunk"),
+                          "own").select("node", "block", "chunk", (F.col("chunk") == F.col("own")).alias("asks"),
+                                        F.lit(True).alias("listed"))
+    links = keep(_links(active, roles), "links")
     groups = components(links)
-    labelled = keep(large.select("node", "block", "chunks").join(groups, "node", "left")
-                    .select("node", "block", "chunks", F.coalesce("root", "node").alias("root")), "large-blocks")
+    large = placed.where("chunks > 1")
+    if large.isEmpty():
+        return groups
+
+    labelled = keep(large.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "large-blocks")
     main = (labelled.groupBy("block", "root").count().groupBy("block")
             .agg(F.max_by("root", F.struct("count", "root")).alias("main")))
-    outside = labelled.join(main, "block").where("root != main").select("node")
-    asking = placed.join(keep(outside, "outside"), "node").join(keep(shape, "block-sizes"), "block").select(
-        "node", "size", "shingles", "block", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
-        F.lit(True).alias("asks"), F.lit(False).alias("listed"))
-    listed = own.join(large.select("block").distinct(), "block", "left_semi").withColumn("asks", F.lit(False))
-    more = _links(asking.unionByName(listed), tasks)
-    return components(links.unionByName(more))
+    outside = keep(labelled.join(main, "block").where("root != main").select("node", "block", "chunks"), "outside")
+    if outside.isEmpty():
+        return groups
+    asking = outside.select("node", "block", F.explode(every).alias("chunk"), F.lit(True).alias("asks"),
+                            F.lit(False).alias("listed"))
+    listed = large.join(outside.select("block").distinct(), "block", "left_semi").select(
+        "node", "block", F.col("own").alias("chunk"), F.lit(False).alias("asks"), F.lit(True).alias("listed"))
+    return components(links.unionByName(_links(active, asking.unionByName(listed))))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

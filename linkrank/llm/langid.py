@@ -32,6 +32,8 @@ TRIGRAM_WEIGHT = 1 / 3
 SMOOTHING = 10.0
 #: The model is fitted on at most this many labelled texts.
 MAX_TRAINING_TEXTS = 2000
+#: Labels with a smaller share of the sample are taken for mistakes, not languages.
+LEAST_SHARE = 0.01
 LEAST_POSTERIOR = 0.5
 
 _LETTERS = np.zeros(256, dtype=bool)
@@ -65,8 +67,11 @@ def fit(labelled: DataFrame) -> LanguageModel:
     ``MAX_TRAINING_TEXTS`` rows with the smallest hash of their id.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = known.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(MAX_TRAINING_TEXTS)
-    texts = known.join(F.broadcast(sample.distinct()), "doc_id").select("lang", "text")
+    sample = known.select("doc_id", "lang").orderBy(F.xxhash64("doc_id")).limit(MAX_TRAINING_TEXTS)
+    sizes = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    common = [lang for lang, n in sizes.items() if n >= LEAST_SHARE * sum(sizes.values())]
+    texts = (known.where(F.col("lang").isin(common))
+             .join(F.broadcast(sample.select("doc_id").distinct()), "doc_id").select("lang", "text"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.bpe import PieceCache, in_steps, library_pieces
+from linkrank.llm.bpe import in_steps, library_cache
 from linkrank.llm.storage import keep
 from linkrank.llm.words import words
 from linkrank.session import shuffle_partitions
@@ -37,7 +37,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY
     """Token pieces of every document: its ids and an end id, cut only where longer than ``capacity``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = PieceCache(library_pieces(tokenizer_json))
+        cache = library_cache(tokenizer_json)
         for batch in batches:
             for part in in_steps(batch["text"].tolist()):
                 found = cache([words(t) for t in batch["text"].iloc[part]])

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from linkrank.session import fresh_dir
 
 
+#: Narrow rows (a few numbers each) that fit into every task's memory without harm.
+BROADCAST_ROWS = 500_000
+
+
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
@@ -24,6 +28,11 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(stored: DataFrame) -> DataFrame:
+    """Broadcast a stored table of narrow rows while it has few enough; Spark shuffles it otherwise."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` less the rows whose ``key`` is in the one column of ``rejected``.
 
