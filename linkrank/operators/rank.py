@@ -119,7 +119,10 @@ class RankGraph:
 
     @classmethod
     def build(cls, ranks: DataFrame, links: DataFrame, damping: float = DAMPING) -> "RankGraph":
-        """Prepare ``links`` (``src, dst`` rows, one per link entry) for ranking.
+        """Prepare ``links`` for ranking: ``src, dst`` rows, one per link entry.
+
+        Links that are already counted have one row per pair and its number of
+        entries in ``n``.
 
         ``ranks`` holds one ``(page, rank, out_degree)`` row per page, where
         ``out_degree`` counts every entry of the page's list.  Edges whose
@@ -144,17 +147,17 @@ class RankGraph:
                                     T.StructType([T.StructField("src", page_type)]))
 
         pages = ranks.select(F.col("page").alias("dst"))
-        pairs = (
-            links.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("n"))
-            .join(pages, "dst", "left_semi")
-        )
+        entries = F.sum("n") if "n" in links.columns else F.count(F.lit(1))
+        # An inner join with the unique pages: unlike a semi join, it is not
+        # pushed below the count, so only distinct pairs are joined.
+        pairs = links.groupBy("src", "dst").agg(entries.cast("double").alias("n")).join(pages, "dst")
         own = ranks.select(
             F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("n"),
             F.lit(True).alias("pseudo"),
         )
         cold = pairs.join(F.broadcast(hot), "src", "left_anti") if hot_names else pairs
         edges = (
-            cold.withColumn("pseudo", F.lit(False)).unionByName(own)
+            cold.select("src", "dst", "n", F.lit(False).alias("pseudo")).unionByName(own)
             .repartition(partitions, "src").sortWithinPartitions("src").persist()
         )
         hot_edges = hot_pages = None
@@ -216,15 +219,11 @@ class RankGraph:
         )
 
     def run(self, ranks: DataFrame, steps: int,
-            checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY, cut_last: bool = True) -> DataFrame:
-        """``steps`` updates from ``ranks``, cutting lineage every ``checkpoint_every`` steps.
-
-        With ``cut_last`` false the last few steps stay lazy, for a caller that
-        checkpoints a frame derived from the result anyway.
-        """
+            checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY) -> DataFrame:
+        """``steps`` updates from ``ranks``, cutting lineage every ``checkpoint_every`` steps and at the end."""
         for i in range(1, steps + 1):
             ranks = self.step(ranks)
-            if i % checkpoint_every == 0 or (cut_last and i == steps):
+            if i % checkpoint_every == 0 or i == steps:
                 ranks = cut_lineage(ranks)
         return ranks
 
@@ -257,7 +256,7 @@ def pagerank(ranks: DataFrame, links: DataFrame, steps: int = 10, damping: float
 
 def state_ranks(state: DataFrame) -> DataFrame:
     """Narrow ``(page, rank, out_degree)`` rows of a state frame."""
-    return state.select("page", "rank", F.size("links").cast("int").alias("out_degree"))
+    return state.select("page", "rank", F.size("links").cast("long").alias("out_degree"))
 
 
 def state_links(state: DataFrame) -> DataFrame:

@@ -88,9 +88,10 @@ def peel_topics(ranks: DataFrame, links: DataFrame, rounds: int = DEFAULT_ROUNDS
     leader rows.  ``on_round(round, survivors)`` is called after each round
     with the surviving ``(page, rank, out_degree)`` rows, for saving state.
 
-    Each round's ranks and top flags are checkpointed once; leaders and
-    survivors are both read from that checkpoint.  The only value the driver
-    sees per round is whether any page survives.
+    Each round checkpoints its ranks, which the search for top pages reads
+    several times, and then the top flags, from which leaders and survivors are
+    both read.  The only value the driver sees per round is whether any page
+    survives.
     """
     if last_round is None:
         last_round = first_round + rounds - 1
@@ -99,16 +100,18 @@ def peel_topics(ranks: DataFrame, links: DataFrame, rounds: int = DEFAULT_ROUNDS
     graph = RankGraph.build(ranks, links, damping)
     live = graph.ranks
     leaders = []
-    for rnd in range(first_round, last_round + 1):
-        live = graph.run(live, steps, checkpoint_every=steps + 1, cut_last=False)
-        flagged = cut_lineage(_flag_top(live, graph.in_neighbour_contenders(live)))
-        leaders.append(flagged.where("top").select(F.lit(rnd).alias("round"), "page", "rank"))
-        live = flagged.where(~F.col("top")).select("page", "rank", "out_degree")
-        if on_round is not None:
-            on_round(rnd, live)
-        if live.isEmpty():
-            break
-    graph.close()
+    try:
+        for rnd in range(first_round, last_round + 1):
+            live = graph.run(live, steps, checkpoint_every=steps + 1)
+            flagged = cut_lineage(_flag_top(live, graph.in_neighbour_contenders(live)))
+            leaders.append(flagged.where("top").select(F.lit(rnd).alias("round"), "page", "rank"))
+            live = flagged.where(~F.col("top")).select("page", "rank", "out_degree")
+            if on_round is not None:
+                on_round(rnd, live)
+            if live.isEmpty():
+                break
+    finally:
+        graph.close()
     result = leaders[0]
     for part in leaders[1:]:
         result = result.unionByName(part)

@@ -147,5 +147,5 @@ def graph_ranks(edges: DataFrame, initial_rank: float = INITIAL_RANK) -> DataFra
     """
     return edges.groupBy(F.col("src").alias("page")).agg(
         F.lit(float(initial_rank)).alias("rank"),
-        F.count(F.lit(1)).cast("int").alias("out_degree"),
+        F.count(F.lit(1)).alias("out_degree"),
     )

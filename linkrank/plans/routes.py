@@ -44,9 +44,10 @@ def _route_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _route_graph(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    edges = _route_edges(spark, base_dir).persist()
+    """Ranks and counted edges; what is cached are airport pairs, not legs."""
+    edges = _route_edges(spark, base_dir).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).persist()
     ranks0 = edges.groupBy(F.col("src").alias("page")).agg(
-        F.lit(1.0).alias("rank"), F.count(F.lit(1)).cast("int").alias("out_degree")
+        F.lit(1.0).alias("rank"), F.sum("n").alias("out_degree")
     )
     return ranks0, edges
 

@@ -5,9 +5,10 @@ The text source does: with the *start* tag as its record separator, the
 underlying line reader cuts a file at arbitrary byte offsets and still hands
 every separator-delimited chunk to exactly one task.  Each chunk is the text
 between two start tags; it holds a complete block when it contains the end
-tag, and the block is the chunk up to the first end tag.  Text before the
-first start tag (the file header) and a final block cut off before its end tag
-contain no end tag and are dropped.
+tag, and the block is the chunk up to the first end tag.  A final block cut off
+before its end tag contains none and is dropped.  So is each file's first chunk,
+the text before its first start tag: it is a header, or the rest of a block that
+began in an earlier file.
 
 Separating on the start tag (not the end tag) matters: a block that never
 closes then swallows nothing of its neighbour.
@@ -29,9 +30,13 @@ def scan_tagged_records(spark: SparkSession, path: str, start: str = PAGE_START,
     ``record`` runs from the start tag through the first following end tag,
     bytes unchanged; ``file`` is the name of the file it came from.
     """
-    chunks = spark.read.option("lineSep", start).option("wholetext", "false").text(path)
-    complete = chunks.where(F.col("value").contains(end))
+    chunks = spark.read.option("lineSep", start).option("wholetext", "false").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), "value")
+    # Rows are numbered in file order within a split, the same way in both scans.
+    heads = chunks.where("block = 0").groupBy("path").agg(F.min("at").alias("at"))
+    complete = chunks.where(F.col("value").contains(end)).join(heads, ["path", "at"], "left_anti")
     return complete.select(
-        F.col("_metadata.file_name").alias("file"),
+        "file",
         F.concat(F.lit(start), F.substring_index(F.col("value"), end, 1), F.lit(end)).alias("record"),
     )

@@ -9,7 +9,6 @@ from linkrank.sources.tables import ROUTE_LEGS
 from linkrank.streaming.dump_stream import _run
 from linkrank.streaming.snapshots import BucketedTable
 
-LATE_LEGS = "14 days"
 HOURLY_SCHEMA = "window_start TIMESTAMP, origin_id BIGINT, legs BIGINT"
 # Hash buckets of the hourly table; a micro-batch rewrites only the buckets of the hours it updates.
 HOUR_BUCKETS = 64
@@ -37,19 +36,15 @@ def stream_leg_dedup(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def stream_hourly_departures(spark: SparkSession, source_dir: str, table_dir: str,
-                             checkpoint_dir: str, lateness: str = LATE_LEGS,
-                             buckets: int = HOUR_BUCKETS) -> DataFrame:
-    """Legs per origin airport and UTC departure hour, counting legs reported up to 14 days late.
+                             checkpoint_dir: str, buckets: int = HOUR_BUCKETS) -> DataFrame:
+    """Legs per origin airport and UTC departure hour, however late they are reported.
 
-    The watermark on departure time keeps window and de-duplication state for
-    ``lateness``; updated window counts are upserted into a table bucketed by
-    hour, so a batch rewrites only the buckets of the hours it updates.
+    There is no watermark, so no late leg is dropped; the state keeps one key per
+    leg and one count per airport and hour.  Updated counts are upserted into a
+    table bucketed by hour, so a batch rewrites only the buckets of the hours it
+    updates.
     """
-    legs = (
-        read_leg_stream(spark, source_dir)
-        .withWatermark("departed_at", lateness)
-        .dropDuplicatesWithinWatermark(["leg_id"])
-    )
+    legs = read_leg_stream(spark, source_dir).dropDuplicates(["leg_id"])
     counts = legs.groupBy(F.window("departed_at", "1 hour"), "origin_id").agg(
         F.count(F.lit(1)).alias("legs")
     )

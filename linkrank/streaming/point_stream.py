@@ -11,7 +11,6 @@ from linkrank.streaming.dump_stream import _run
 from linkrank.streaming.snapshots import SnapshotTable
 
 SCALE = 4.0
-LATE_POINTS = "7 days"
 SECONDS_PER_DAY = 86400
 
 
@@ -54,26 +53,16 @@ def stream_point_hit_ratio(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def stream_daily_hit_ratio(spark: SparkSession, source_dir: str, table_dir: str,
-                           checkpoint_dir: str, lateness: str = LATE_POINTS) -> DataFrame:
-    """Per-UTC-day pi estimates, counting points that arrive up to 7 days out of order."""
-    points = (
-        read_point_stream(spark, source_dir)
-        .withWatermark("drawn_at", lateness)
-        .dropDuplicatesWithinWatermark(["point_id"])
-    )
-    daily = _totals(points, F.window("drawn_at", "1 day"))
+                           checkpoint_dir: str) -> DataFrame:
+    """Per-UTC-day pi estimates over distinct points, however late they arrive.
+
+    There is no watermark, so no late point is dropped.  The state holds one key
+    per point and one small row per day; every batch publishes all days anew.
+    """
+    points = read_point_stream(spark, source_dir).dropDuplicates(["point_id"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("drawn_at") / SECONDS_PER_DAY).cast("int"))
+    daily = _totals(points, day.alias("day"))
     table = SnapshotTable(spark, table_dir)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        day = F.date_from_unix_date(
-            F.floor(F.unix_seconds(F.col("window.start")) / SECONDS_PER_DAY).cast("int")
-        )
-        updated = batch.select(day.alias("day"), "hits", "total")
-        previous = table.latest(before=batch_id)
-        merged = updated if previous is None else previous.join(
-            updated.select("day"), "day", "left_anti"
-        ).unionByName(updated)
-        table.commit(merged, batch_id)
-
-    _run(daily.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir)
+    _run(daily.writeStream.outputMode("complete").foreachBatch(table.commit), checkpoint_dir)
     return table.latest().select("day", "hits", "total", _estimate().alias("estimate"))

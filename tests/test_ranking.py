@@ -155,3 +155,12 @@ def test_dump_ranking_rows_come_in_rank_order(spark):
 
     rows = [(r.rank, r.page) for r in wiki.dump_to_ranking(spark, table_dir("sf0.001")).collect()]
     assert rows == sorted(rows)
+
+
+def test_counted_links_allow_out_degrees_beyond_32_bits(spark):
+    many = 3_000_000_000
+    ranks = spark.createDataFrame([("a", 1.0, many), ("b", 1.0, 1)], "page string, rank double, out_degree long")
+    links = spark.createDataFrame([("a", "b", many - 1), ("a", "red", 1), ("b", "a", 1)], "src string, dst string, n long")
+    found = {r["page"]: r["rank"] for r in R.pagerank(ranks, links, steps=1).collect()}
+    assert found["a"] == pytest.approx(1.0)
+    assert found["b"] == pytest.approx(0.15 + 0.85 * (many - 1) / many)

@@ -131,3 +131,17 @@ def test_malformed_blocks_and_lines_go_to_quarantine(spark, tmp_path):
     lines = spark.read.parquet(str(tmp_path / "lines"))
     assert bad_lines and {r.line_id for r in lines.collect()} == bad_lines
     assert lines.where("line IS NULL").count() == 0
+
+
+def test_scan_drops_the_rest_of_a_block_that_began_in_another_file(spark, tmp_path):
+    # Made-up dump files; the first two start inside a block.
+    blocks = [f"<page><title>T{i}</title>{'x' * 50}</page>" for i in range(200)]
+    (tmp_path / "a.xml").write_text("tail of a block</text></page>" + "\n".join(blocks))
+    (tmp_path / "b.xml").write_text("</page>")
+    (tmp_path / "c.xml").write_text(blocks[0] + "<page>cut off")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = sorted((r["file"], r["record"]) for r in scan_tagged_records(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == sorted([*(("a.xml", b) for b in blocks), ("c.xml", blocks[0])])
