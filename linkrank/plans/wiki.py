@@ -278,7 +278,8 @@ def most_linked_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def orphan_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages that no other page links to (self-links do not count), with their out-degree."""
     graph = DumpGraph(spark, base_dir)
-    linked = graph.edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("page"))
+    # Distinct first, so that a page linked from everywhere is one row of the join.
+    linked = graph.edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("page")).distinct()
     return graph.ranks0.join(linked, "page", "left_anti").select(
         "page", F.col("out_degree").cast("int").alias("out_links")
     )
