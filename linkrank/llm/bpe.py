@@ -21,8 +21,9 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +31,17 @@ from tokenizers import Tokenizer
 
 from linkrank.llm.words import words
 
-#: How the tokenizer splits printable ASCII text in lower case, where every sign stands for itself.
-PLAIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+#: Text whose normal form is just its lower case: printable ASCII and the letters of Latin-1.
+PLAIN_TEXT = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+#: How the tokenizer splits such text once it is in lower case.
+PLAIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+
+LATIN_LETTERS = [c for c in map(chr, range(0xDF, 0x100)) if c.isalpha()]
 
 #: Distinct pieces that a task remembers; beyond that it keeps those of the last batch only.
 CACHE_SIZE = 600_000
+#: Distinct words that the tokenizers library encodes in one call.
+WORDS_AT_ONCE = 1000
 
 
 def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -46,6 +53,16 @@ def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return file.read()
 
 
+def plain_words(piece: bytes) -> list[str] | None:
+    """The words that the tokenizer splits a piece of plain text into; None for any other piece."""
+    text = piece.decode()
+    if piece.isalpha():  # A-Z and a-z only, as these are bytes
+        return [text.lower()]
+    if PLAIN_TEXT.fullmatch(text) and "<|" not in text:
+        return PLAIN_WORD.findall(text.lower())
+    return None
+
+
 class TrieEncoder:
     """Encodes words by a depth-first walk over their prefix trie."""
 
@@ -60,6 +77,7 @@ class TrieEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.rules = Tokenizer.from_str(tokenizer_json)
+        self.byte_signs = {ord(c): self.rules.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LATIN_LETTERS}
         self.packed = {t: struct.pack("<I", i) for t, i in (self.vocab | self.special).items()}
         self._beside: dict[tuple[str, str], bool] = {}
 
@@ -121,13 +139,11 @@ class TrieEncoder:
 
     def split(self, piece: bytes) -> list[str]:
         """The words of one piece in byte signs, and the special tokens written out in it."""
-        if piece.isalpha():  # A-Z and a-z only, as these are bytes
-            return [piece.lower().decode()]
-        text = piece.decode()
-        if piece.isascii() and text.isprintable() and "<|" not in text:
-            return PLAIN_WORD.findall(text.lower())
+        plain = plain_words(piece)
+        if plain is not None:
+            return plain if piece.isascii() else [word.translate(self.byte_signs) for word in plain]
         found = []
-        for part in self.split_special.split(text):
+        for part in self.split_special.split(piece.decode()):
             if part in self.special:
                 found.append(part)
             elif part:
@@ -150,47 +166,71 @@ class TrieEncoder:
                 for piece, found in zip(pieces, parts, strict=True)}
 
 
-def library_pieces(tokenizer_json: str) -> Callable[[list[bytes]], dict[bytes, tuple[bytes, bytes]]]:
-    """The same ids from the tokenizers library itself, without decoded forms."""
+def library_pieces(tokenizer_json: str) -> Callable[[list[bytes]], dict[bytes, bytes]]:
+    """The same ids from the tokenizers library itself, without decoded forms.
+
+    Distinct plain words are encoded many at a time; a token with the
+    end-of-word mark ends each.
+    """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-
-    def encode(pieces: list[bytes]) -> dict[bytes, tuple[bytes, bytes]]:
-        found = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        return {p: (struct.pack(f"<{len(e.ids)}I", *e.ids), b"") for p, e in zip(pieces, found, strict=True)}
+    end = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
+    ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(end)]] = True
+
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(found: list[str]) -> Iterator[tuple[str, bytes]]:
+        for start in range(0, len(found), WORDS_AT_ONCE):
+            group = found[start:start + WORDS_AT_ONCE]
+            together = ids([" ".join(group)])[0]
+            stops = (4 * (np.flatnonzero(ends_word[together]) + 1)).tolist()
+            raw = together.tobytes()
+            yield from zip(group, [raw[a:b] for a, b in pairwise([0, *stops])], strict=True)
+
+    def encode(pieces: list[bytes]) -> dict[bytes, bytes]:
+        parts = [*map(plain_words, pieces)]
+        words_of = {piece: found for piece, found in zip(pieces, parts, strict=True) if found is not None}
+        known = dict(encode_words(list(set(chain.from_iterable(words_of.values())))))
+        other = [piece for piece, found in zip(pieces, parts, strict=True) if found is None]
+        out = {piece: b"".join(map(known.__getitem__, found)) for piece, found in words_of.items()}
+        return out | {piece: own.tobytes() for piece, own in zip(other, ids([p.decode() for p in other]), strict=True)}
 
     return encode
 
 
-class PieceCache:
+class PieceCache[Encoded]:
     """Encodes texts through a bounded table of the pieces seen lately."""
 
-    def __init__(self, encode: Callable[[list[bytes]], dict[bytes, tuple[bytes, bytes]]]) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], dict[bytes, Encoded]]) -> None:
         self.encode = encode
-        self.known: dict[bytes, tuple[bytes, bytes]] = {}
-
-    def __call__(self, texts: list[list[bytes]]) -> Iterator[tuple[bytes, bytes]]:
-        """The ids and the decoded form (with a space at its end) of every text."""
-        wanted = set().union(*texts)
-        if len(self.known) + len(wanted) > CACHE_SIZE:
+        self.known: dict[bytes, Encoded] = {}
+
+    def __call__(self, texts: list[list[bytes]]) -> Iterator[list[Encoded]]:
+        """What each text's pieces are encoded as, in order."""
+        found = [[*map(self.known.get, pieces)] for pieces in texts]
+        new = {p for pieces, own in zip(texts, found, strict=True) for p, v in zip(pieces, own, strict=True) if v is None}
+        if len(self.known) + len(new) > CACHE_SIZE:
+            wanted = set().union(*texts)
             self.known = {p: v for p, v in self.known.items() if p in wanted}
         gc.disable()  # nothing here is cyclic, and scans of the large tables would take half the time
-        self.known |= self.encode(list(wanted - self.known.keys()))
+        latest = self.encode(list(new))
+        self.known |= latest
         gc.enable()
-        for pieces in texts:
-            found = [*map(self.known.__getitem__, pieces)]
-            yield b"".join([f[0] for f in found]), b"".join([f[1] for f in found])
+        for pieces, own in zip(texts, found, strict=True):
+            yield [latest[p] if v is None else v for p, v in zip(pieces, own, strict=True)]
 
 
 @lru_cache(maxsize=1)
-def trie_cache(tokenizer_json: str) -> PieceCache:
+def trie_cache(tokenizer_json: str) -> PieceCache[tuple[bytes, bytes]]:
     """The cache that all tasks of one Python worker share."""
     return PieceCache(TrieEncoder(tokenizer_json).pieces)
 
 
 @lru_cache(maxsize=1)
-def library_cache(tokenizer_json: str) -> PieceCache:
+def library_cache(tokenizer_json: str) -> PieceCache[bytes]:
     """Like ``trie_cache``, but filled by the tokenizers library and without decoded forms."""
     return PieceCache(library_pieces(tokenizer_json))
 
@@ -222,8 +262,8 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             for part in in_steps(batch["text"].tolist()):
                 found = list(cache([words(t) for t in batch["text"].iloc[part]]))
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(),
-                                    "ids": [ids for ids, _ in found],
-                                    "decoded": [decoded[:-1] for _, decoded in found]})
+                                    "ids": [b"".join([ids for ids, _ in own]) for own in found],
+                                    "decoded": [b"".join([decoded for _, decoded in own])[:-1] for own in found]})
 
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary, decoded binary")
 

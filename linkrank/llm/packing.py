@@ -42,8 +42,8 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY
             for part in in_steps(batch["text"].tolist()):
                 found = cache([words(t) for t in batch["text"].iloc[part]])
                 rows = []
-                for doc_id, (ids, _) in zip(batch["doc_id"].iloc[part], found, strict=True):
-                    ids += struct.pack("<I", END_ID)
+                for doc_id, encoded in zip(batch["doc_id"].iloc[part], found, strict=True):
+                    ids = b"".join([*encoded, struct.pack("<I", END_ID)])
                     for i, at in enumerate(range(0, len(ids), 4 * capacity)):
                         piece = ids[at:at + 4 * capacity]
                         rows.append((doc_id, i, at // 4, len(piece) // 4, zlib.crc32(piece)))
