@@ -24,9 +24,13 @@ def approx_distinct(df: DataFrame, cols: list[str], name: str, rsd: float = 0.01
 
 
 def quantiles(df: DataFrame, col: str, qs, accuracy: int = 10_000) -> DataFrame:
-    """``(q, <col>)`` rows, one per requested quantile; each value is an input value."""
+    """``(q, <col>)`` rows, one per requested quantile; each value is the input value of the nearest rank.
+
+    A percentile is rounded up to the next rank, so half a rank is taken off first.
+    """
     qs = [float(q) for q in qs]
-    values = df.agg(F.percentile_approx(col, qs, accuracy).alias("v"))
+    half = 0.5 / max(df.agg(F.count(col)).first()[0], 1)
+    values = df.agg(F.percentile_approx(col, [max(q - half, 0.0) for q in qs], accuracy).alias("v"))
     return values.select(F.posexplode("v").alias("i", col)).select(
         F.array(*[F.lit(q) for q in qs])[F.col("i")].alias("q"), F.col(col)
     )

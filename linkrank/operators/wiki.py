@@ -57,14 +57,18 @@ def block_links(dump: DataFrame, *extra: str) -> DataFrame:
     return _distinct_blocks(compact).withColumn("src", W.title_to_name(F.col("title")))
 
 
-def block_edges(blocks: DataFrame) -> DataFrame:
-    """``(record_id, src, dst)`` edges of already de-duplicated blocks (stream-safe: no shuffle)."""
+def parse_blocks(blocks: DataFrame) -> DataFrame:
+    """``record_id, src, targets`` of every usable block, repeats kept (stream-safe: no shuffle)."""
     record = F.col("record")
-    usable = blocks.where(W.is_usable_block(record)).select(
+    return blocks.where(W.is_usable_block(record)).select(
         "record_id", W.title_to_name(W.block_title(record)).alias("src"),
         W.link_targets(W.block_body(record)).alias("targets"),
     )
-    return explode_entries(usable, F.col("targets"), "dst", "record_id", "src")
+
+
+def block_edges(parsed: DataFrame) -> DataFrame:
+    """``(record_id, src, dst)`` edges of parsed, de-duplicated blocks (stream-safe: no shuffle)."""
+    return explode_entries(parsed, F.col("targets"), "dst", "record_id", "src")
 
 
 def extract_pages(dump: DataFrame) -> DataFrame:

@@ -49,17 +49,25 @@ def _check_unique_pages(state: DataFrame, run_name: str, step) -> None:
         raise ValueError(f"run {run_name} step {step}: page {dup[0][0]!r} has more than one line")
 
 
+def latest_step(spark: SparkSession, base_dir: str, run_name: str) -> int | None:
+    """The last saved step of a run, without parsing any line."""
+    lines = read_table(spark, base_dir, "link_state").where(F.col("run_name") == run_name)
+    return lines.agg(F.max("step")).first()[0]
+
+
 def saved_state(spark: SparkSession, base_dir: str, run_name: str = MAIN_RUN,
                 step: int | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Ok ``(page, rank, links, round)`` rows of one run at ``step`` (default: its latest step).
 
+    The lines of that step are parsed once and checkpointed, however often the
+    state is read afterwards.
     Unparseable lines of that run and step are written to a quarantine table
     when ``quarantine_dir`` is given.
     """
-    parsed = parsed_lines(spark, base_dir).where(F.col("run_name") == run_name)
     if step is None:
-        step = parsed.agg(F.max("step")).first()[0]
-    chosen = parsed.where(F.col("step") == step)
+        step = latest_step(spark, base_dir, run_name)
+    lines = parsed_lines(spark, base_dir)
+    chosen = cut_lineage(lines.where((F.col("run_name") == run_name) & (F.col("step") == step)))
     if quarantine_dir is not None:
         SL.write_quarantine(chosen.where(~F.col("ok")), quarantine_dir)
     state = chosen.where("ok").select("page", "rank", "links", "round")
@@ -113,7 +121,7 @@ def select_top_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def remove_top_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages that are not top, unchanged, for the next peeling round."""
-    state = cut_lineage(_check_state(spark, base_dir))
+    state = _check_state(spark, base_dir)
     return TP.remove_top_pages(state, TP.select_top_pages(state))
 
 
@@ -139,10 +147,8 @@ def resume_ranking_from_saved_step(spark: SparkSession, base_dir: str, run_name:
     so a run stopped again can resume from there.
     """
     out_dir = out_dir or fresh_dir(spark, "resume_ranking")
-    parsed = parsed_lines(spark, base_dir).where(F.col("run_name") == run_name)
-    saved_step = parsed.agg(F.max("step")).first()[0]
+    saved_step = latest_step(spark, base_dir, run_name)
     state = saved_state(spark, base_dir, run_name, saved_step, quarantine_dir=f"{out_dir}/quarantine")
-    state = cut_lineage(state.select("page", "rank", "links"))
     ranks = R.state_ranks(state)
     remaining = max(total_steps - saved_step, 0)
     if remaining > 0:
@@ -164,8 +170,7 @@ def resume_ranking_from_saved_step(spark: SparkSession, base_dir: str, run_name:
 
 def saved_rank_drift(spark: SparkSession, base_dir: str, run_name: str = MAIN_RUN) -> DataFrame:
     """Recompute a saved mid-run step from the run's initial state and compare page by page."""
-    parsed = parsed_lines(spark, base_dir).where(F.col("run_name") == run_name)
-    last = parsed.agg(F.max("step")).first()[0]
+    last = latest_step(spark, base_dir, run_name)
     initial = saved_state(spark, base_dir, run_name, 0)
     saved = saved_state(spark, base_dir, run_name, last).select(
         "page", F.col("rank").alias("saved_rank")
@@ -212,8 +217,7 @@ def link_state_to_topic_leaders(spark: SparkSession, base_dir: str, run_name: st
                                 step: int = 0, out_dir: str | None = None) -> DataFrame:
     """Ten peeling rounds on a saved graph; saves survivors per round and leader lines."""
     out_dir = out_dir or fresh_dir(spark, "link_state_to_topic_leaders")
-    state = cut_lineage(saved_state(spark, base_dir, run_name, step,
-                                    quarantine_dir=f"{out_dir}/quarantine"))
+    state = saved_state(spark, base_dir, run_name, step, quarantine_dir=f"{out_dir}/quarantine")
     return _peel_and_save(spark, state, 0, out_dir)
 
 
@@ -221,8 +225,7 @@ def resume_topic_peeling(spark: SparkSession, base_dir: str, run_name: str = PEE
                          out_dir: str | None = None) -> DataFrame:
     """Finish a stopped peeling run from its saved survivors and their round number."""
     out_dir = out_dir or fresh_dir(spark, "resume_topic_peeling")
-    state = cut_lineage(saved_state(spark, base_dir, run_name, None,
-                                    quarantine_dir=f"{out_dir}/quarantine"))
+    state = saved_state(spark, base_dir, run_name, None, quarantine_dir=f"{out_dir}/quarantine")
     first = state.agg(F.max("round")).first()[0]
     if first is None or first >= ROUNDS:
         return spark.createDataFrame([], "round INT, page STRING, rank DOUBLE")

@@ -12,6 +12,8 @@ titled page with no accepted link is not a vertex and links to it are red.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -254,6 +256,15 @@ def leader_round_sizes(spark: SparkSession, base_dir: str, rounds: int = 10) ->
 # Graph profiles
 # ---------------------------------------------------------------------------
 
+def _profile(spark: SparkSession, base_dir: str, describe: Callable[[DumpGraph], DataFrame]) -> DataFrame:
+    """What ``describe`` says of the dump's graph, with the dump parsed only once."""
+    graph = DumpGraph(spark, base_dir, cache=True)
+    try:
+        return cut_lineage(describe(graph))
+    finally:
+        graph.close()
+
+
 def _in_link_stats(edges: DataFrame) -> DataFrame:
     """Per target: in_edges (occurrences), in_pages (distinct sources), from_other (any u != v)."""
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
@@ -277,12 +288,14 @@ def most_linked_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pages that no other page links to (self-links do not count), with their out-degree."""
-    graph = DumpGraph(spark, base_dir)
-    # Distinct first, so that a page linked from everywhere is one row of the join.
-    linked = graph.edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("page")).distinct()
-    return graph.ranks0.join(linked, "page", "left_anti").select(
-        "page", F.col("out_degree").cast("int").alias("out_links")
-    )
+    def describe(graph: DumpGraph) -> DataFrame:
+        # Distinct first, so that a page linked from everywhere is one row of the join.
+        linked = graph.edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("page")).distinct()
+        return graph.ranks0.join(linked, "page", "left_anti").select(
+            "page", F.col("out_degree").cast("int").alias("out_links")
+        )
+
+    return _profile(spark, base_dir, describe)
 
 
 def out_degree_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,39 +331,47 @@ def mutual_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.where((F.col("a_to_b") > 0) & (F.col("b_to_a") > 0))
 
 
-def _red_edges(graph: DumpGraph) -> DataFrame:
-    return graph.edges.join(graph.vertices().withColumnRenamed("page", "dst"), "dst", "left_anti")
-
-
 def red_link_targets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Wanted pages: link targets that are not pages, with occurrences and distinct sources."""
-    graph = DumpGraph(spark, base_dir)
-    pairs = _red_edges(graph).groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy(F.col("dst").alias("target")).agg(
-        F.sum("n").cast("long").alias("edges"), F.count(F.lit(1)).alias("sources")
-    )
+    """Wanted pages: link targets that are not pages, with occurrences and distinct sources.
+
+    Links are counted per target before the join, so each target is one row of it.
+    """
+    return _profile(spark, base_dir, lambda graph: (
+        _in_link_stats(graph.edges).join(graph.vertices(), "page", "left_anti").select(
+            F.col("page").alias("target"), F.col("in_edges").cast("long").alias("edges"),
+            F.col("in_pages").alias("sources"),
+        )
+    ))
 
 
 def red_link_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of all link occurrences that point to no page of the graph."""
-    graph = DumpGraph(spark, base_dir)
-    pages = graph.vertices().select(F.col("page").alias("dst"), F.lit(True).alias("is_page"))
-    flagged = graph.edges.join(pages, "dst", "left")
-    from linkrank.operators.stats import hit_ratio
-    return hit_ratio(flagged, F.col("is_page").isNull(), 1.0)
+    def describe(graph: DumpGraph) -> DataFrame:
+        linked = graph.edges.groupBy(F.col("dst").alias("page")).agg(F.count(F.lit(1)).alias("n"))
+        flagged = linked.join(graph.vertices().withColumn("is_page", F.lit(True)), "page", "left")
+        none = F.lit(0).cast("long")
+        sums = flagged.agg(
+            F.coalesce(F.sum(F.when(F.col("is_page").isNull(), F.col("n"))), none).alias("hits"),
+            F.coalesce(F.sum("n"), none).alias("total"),
+        )
+        return sums.withColumn("estimate", F.try_divide(F.col("hits").cast("double"), F.col("total").cast("double")))
+
+    return _profile(spark, base_dir, describe)
 
 
 def dead_end_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Titled pages without any accepted link: not vertices, yet possibly linked to."""
-    graph = DumpGraph(spark, base_dir)
-    names = graph.blocks.groupBy(F.col("src").alias("page")).agg(
-        F.count(F.lit(1)).alias("blocks")
-    )
-    dead = names.join(graph.vertices(), "page", "left_anti")
-    linked = graph.edges.groupBy(F.col("dst").alias("page")).agg(F.count(F.lit(1)).alias("linked_from"))
-    return dead.join(linked, "page", "left").select(
-        "page", "blocks", F.coalesce("linked_from", F.lit(0)).cast("long").alias("linked_from")
-    )
+    def describe(graph: DumpGraph) -> DataFrame:
+        names = graph.blocks.groupBy(F.col("src").alias("page")).agg(
+            F.count(F.lit(1)).alias("blocks")
+        )
+        dead = names.join(graph.vertices(), "page", "left_anti")
+        linked = graph.edges.groupBy(F.col("dst").alias("page")).agg(F.count(F.lit(1)).alias("linked_from"))
+        return dead.join(linked, "page", "left").select(
+            "page", "blocks", F.coalesce("linked_from", F.lit(0)).cast("long").alias("linked_from")
+        )
+
+    return _profile(spark, base_dir, describe)
 
 
 def link_graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -468,13 +489,18 @@ def title_block_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_link_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct link targets."""
-    return S.approx_distinct(link_edges(spark, base_dir), ["dst"], "targets_estimate", 0.01)
+    return S.approx_distinct(link_edges(spark, base_dir), ["dst"], "targets_estimate", 0.004)
 
 
 def approx_top_linked_targets(spark: SparkSession, base_dir: str, support: float = 0.005,
                               k: int = 100) -> DataFrame:
-    """Most linked-to targets: every target above ``support`` of all links, with counts."""
-    found = S.heavy_hitters(link_edges(spark, base_dir), "dst", support, k)
+    """Most linked-to targets: every target above ``support`` of all links, with counts.
+
+    Fails when more than ``k`` targets qualify, rather than leave some out.
+    """
+    found = S.heavy_hitters(link_edges(spark, base_dir), "dst", support)
+    if found.count() > k:
+        raise ValueError(f"more than {k} targets hold over {support:.2%} of all links each; raise support or k")
     return found.select(F.col("item").alias("target"), F.col("count").alias("count_estimate"))
 
 

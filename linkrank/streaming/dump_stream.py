@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import rank as R
 from linkrank.operators import wiki as WK
 from linkrank.sources.tables import WIKI_DUMP
+from linkrank.streaming import FILES_PER_BATCH
 from linkrank.streaming.snapshots import BatchLog, BucketedTable, SnapshotTable
 
 EDGE_SCHEMA = "src STRING, dst STRING"
@@ -29,14 +30,17 @@ WANTED_SCHEMA = "target STRING, edges BIGINT, sources BIGINT"
 STATE_BUCKETS = 64
 
 
-def read_block_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Distinct blocks arriving in ``source_dir``: ``record_id, record``."""
+def read_block_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Distinct usable blocks arriving in ``source_dir``: ``record_id, src, targets``.
+
+    Blocks are parsed before repeats are removed, so that no page body is shuffled.
+    """
     stream = (
         spark.readStream.schema(WIKI_DUMP)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    return stream.select("record_id", "record").dropDuplicates(["record_id"])
+    return WK.parse_blocks(stream).dropDuplicates(["record_id"])
 
 
 def _run(writer, checkpoint_dir: str) -> None:
@@ -47,16 +51,18 @@ def _run(writer, checkpoint_dir: str) -> None:
 
 
 def stream_dump_to_edges(spark: SparkSession, source_dir: str, table_dir: str,
-                         checkpoint_dir: str) -> DataFrame:
+                         checkpoint_dir: str,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append ``(record_id, src, dst)`` edges of every new block to a Parquet table."""
-    edges = WK.block_edges(read_block_stream(spark, source_dir))
+    edges = WK.block_edges(read_block_stream(spark, source_dir, files_per_batch))
     _run(edges.writeStream.format("parquet").outputMode("append").option("path", table_dir),
          checkpoint_dir)
     return spark.read.parquet(table_dir)
 
 
 def stream_link_state_upsert(spark: SparkSession, source_dir: str, table_dir: str,
-                             checkpoint_dir: str, buckets: int = STATE_BUCKETS) -> DataFrame:
+                             checkpoint_dir: str, buckets: int = STATE_BUCKETS,
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep a ``(page, rank, links)`` state table current: merge each batch's links by page.
 
     The state is bucketed by a hash of the page; a batch reads and rewrites
@@ -83,12 +89,13 @@ def stream_link_state_upsert(spark: SparkSession, source_dir: str, table_dir: st
         finally:
             new.unpersist()
 
-    _run(read_block_stream(spark, source_dir).writeStream.foreachBatch(upsert), checkpoint_dir)
+    _run(read_block_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(upsert), checkpoint_dir)
     return table.read()
 
 
 def stream_red_link_counts(spark: SparkSession, source_dir: str, table_dir: str,
-                           checkpoint_dir: str, buckets: int = STATE_BUCKETS) -> DataFrame:
+                           checkpoint_dir: str, buckets: int = STATE_BUCKETS,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Wanted pages (targets that are not pages) with link and source counts, kept current.
 
     Three tables share one bucketing by name: accumulated ``(target, src, n)``
@@ -125,12 +132,13 @@ def stream_red_link_counts(spark: SparkSession, source_dir: str, table_dir: str,
         finally:
             edges.unpersist()
 
-    _run(read_block_stream(spark, source_dir).writeStream.foreachBatch(update), checkpoint_dir)
+    _run(read_block_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(update), checkpoint_dir)
     return result_table.read()
 
 
 def incremental_rank_refresh(spark: SparkSession, source_dir: str, table_dir: str,
-                             checkpoint_dir: str, steps: int = 10) -> DataFrame:
+                             checkpoint_dir: str, steps: int = 10,
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Re-rank all blocks so far after every batch; publish each complete ranking atomically.
 
     Each batch's edges are appended to a batch log (a replayed batch writes a
@@ -146,5 +154,5 @@ def incremental_rank_refresh(spark: SparkSession, source_dir: str, table_dir: st
         ranked = R.pagerank(WK.graph_ranks(so_far), so_far, steps).select("page", "rank")
         rankings.commit(ranked, batch_id)
 
-    _run(read_block_stream(spark, source_dir).writeStream.foreachBatch(refresh), checkpoint_dir)
+    _run(read_block_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(refresh), checkpoint_dir)
     return rankings.latest()

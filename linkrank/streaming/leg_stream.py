@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.sources.tables import ROUTE_LEGS
 from linkrank.streaming.dump_stream import _run
+from linkrank.streaming import FILES_PER_BATCH
 from linkrank.streaming.snapshots import BucketedTable
 
 HOURLY_SCHEMA = "window_start TIMESTAMP, origin_id BIGINT, legs BIGINT"
@@ -14,29 +15,31 @@ HOURLY_SCHEMA = "window_start TIMESTAMP, origin_id BIGINT, legs BIGINT"
 HOUR_BUCKETS = 64
 
 
-def read_leg_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_leg_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (
         spark.readStream.schema(ROUTE_LEGS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
 
 
 def stream_leg_dedup(spark: SparkSession, source_dir: str, table_dir: str,
-                     checkpoint_dir: str) -> DataFrame:
+                     checkpoint_dir: str,
+                     files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append every leg once to a Parquet table, however far apart its deliveries arrive.
 
     The de-duplication state holds one key per leg ever seen (no watermark,
     since a repeat may come at any time).
     """
-    unique = read_leg_stream(spark, source_dir).dropDuplicates(["leg_id"])
+    unique = read_leg_stream(spark, source_dir, files_per_batch).dropDuplicates(["leg_id"])
     _run(unique.writeStream.format("parquet").outputMode("append").option("path", table_dir),
          checkpoint_dir)
     return spark.read.parquet(table_dir)
 
 
 def stream_hourly_departures(spark: SparkSession, source_dir: str, table_dir: str,
-                             checkpoint_dir: str, buckets: int = HOUR_BUCKETS) -> DataFrame:
+                             checkpoint_dir: str, buckets: int = HOUR_BUCKETS,
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Legs per origin airport and UTC departure hour, however late they are reported.
 
     There is no watermark, so no late leg is dropped; the state keeps one key per
@@ -44,7 +47,7 @@ def stream_hourly_departures(spark: SparkSession, source_dir: str, table_dir: st
     table bucketed by hour, so a batch rewrites only the buckets of the hours it
     updates.
     """
-    legs = read_leg_stream(spark, source_dir).dropDuplicates(["leg_id"])
+    legs = read_leg_stream(spark, source_dir, files_per_batch).dropDuplicates(["leg_id"])
     counts = legs.groupBy(F.window("departed_at", "1 hour"), "origin_id").agg(
         F.count(F.lit(1)).alias("legs")
     )

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from linkrank.operators.stats import inside_unit_circle
 from linkrank.sources.tables import SAMPLE_POINTS
 from linkrank.streaming.dump_stream import _run
+from linkrank.streaming import FILES_PER_BATCH
 from linkrank.streaming.snapshots import SnapshotTable
 
 SCALE = 4.0
 SECONDS_PER_DAY = 86400
 
 
-def read_point_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_point_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (
         spark.readStream.schema(SAMPLE_POINTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
 
@@ -34,13 +35,14 @@ def _estimate() -> F.Column:
 
 
 def stream_point_hit_ratio(spark: SparkSession, source_dir: str, table_dir: str,
-                           checkpoint_dir: str) -> DataFrame:
+                           checkpoint_dir: str,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running pi estimate over distinct points, one published row per micro-batch.
 
     Each batch publishes a new version holding the running ``(hits, total,
     estimate)``; the result is the latest version.
     """
-    points = read_point_stream(spark, source_dir).dropDuplicates(["point_id"])
+    points = read_point_stream(spark, source_dir, files_per_batch).dropDuplicates(["point_id"])
     totals = _totals(points)
 
     history = SnapshotTable(spark, table_dir)
@@ -53,13 +55,14 @@ def stream_point_hit_ratio(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def stream_daily_hit_ratio(spark: SparkSession, source_dir: str, table_dir: str,
-                           checkpoint_dir: str) -> DataFrame:
+                           checkpoint_dir: str,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per-UTC-day pi estimates over distinct points, however late they arrive.
 
     There is no watermark, so no late point is dropped.  The state holds one key
     per point and one small row per day; every batch publishes all days anew.
     """
-    points = read_point_stream(spark, source_dir).dropDuplicates(["point_id"])
+    points = read_point_stream(spark, source_dir, files_per_batch).dropDuplicates(["point_id"])
     day = F.date_from_unix_date(F.floor(F.unix_seconds("drawn_at") / SECONDS_PER_DAY).cast("int"))
     daily = _totals(points, day.alias("day"))
     table = SnapshotTable(spark, table_dir)

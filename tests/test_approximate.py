@@ -49,7 +49,7 @@ def test_rank_quantiles_are_ranks_with_small_rank_error(spark):
     for q, value in rows:
         assert any(math.isclose(value, r, rel_tol=1e-9) for r in ranks)
         share = sum(r <= value * (1 + 1e-12) for r in ranks) / n
-        assert abs(share - q) <= 0.01 + 1.0 / n
+        assert abs(share - q) <= 0.01
 
 
 def test_distinct_route_pairs_within_five_percent(spark):
