@@ -34,6 +34,9 @@ TOKEN_PATTERN = r"\[.+?\]"
 LEADING_BRACKETS_PATTERN = r"^\[\[?"
 TARGET_PATTERN = r"^([^\]|#]*)"
 WHITESPACE_PATTERN = r"(?U)\s"
+TIMESTAMP_PATTERN = r"(?s)<timestamp>(.*?)</timestamp>"
+# Only a body that starts with the marker redirects; the link's target must end in ']', '|' or '#'.
+REDIRECT_PATTERN = r"^(?U:\s*)(?i:#REDIRECT)(?U:\s*)\[\[([^\]|#]+)[\]|#]"
 
 # Link rules: a token's inner part may not start with any of these characters
 # (section anchors and punctuation) ...
@@ -118,3 +121,21 @@ def link_targets(body) -> Column:
     kept = F.filter(link_tokens(body), lambda t: is_article_link(t))
     targets = F.transform(kept, lambda t: link_target(t))
     return F.filter(targets, lambda d: d != F.lit(""))
+
+
+def link_label(token) -> Column:
+    """The text a reader sees for an article-link token: its label, or else the name it links to."""
+    shown = F.regexp_extract(token_inner(token), r"^([^\]]*)", 1)
+    return F.trim(F.translate(F.regexp_replace(shown, r"^[^|]*\|", ""), "_", " "))
+
+
+def first_timestamp(record) -> Column:
+    """Content of the block's first time stamp; null when it has none."""
+    record = _col(record)
+    return F.when(record.rlike(TIMESTAMP_PATTERN), F.regexp_extract(record, TIMESTAMP_PATTERN, 1))
+
+
+def redirect_target(body) -> Column:
+    """Page name that a body redirects to; null when it is no redirect."""
+    target = F.regexp_extract(_col(body), REDIRECT_PATTERN, 1)
+    return F.when(target != "", title_to_name(target))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions import wikitext as W
@@ -153,7 +153,6 @@ def top_pages(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
 
 
 def _rank_order_window():
-    from pyspark.sql import Window
     return Window.orderBy(F.col("rank").desc(), F.col("page").asc())
 
 
@@ -182,6 +181,26 @@ def rank_mass_by_step(spark: SparkSession, base_dir: str, steps: int = RANK_STEP
         graph.close()
 
 
+def rank_by_namespace_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages and rank of names with a namespace prefix (any colon), and of all others, after ten steps.
+
+    Always two rows; ``share`` is null when no page is ranked.
+    """
+    graph = DumpGraph(spark, base_dir, cache=True)
+    try:
+        ranked = graph.ranked()
+    finally:
+        graph.close()
+    sums = ranked.groupBy(F.col("page").contains(":").alias("namespaced")).agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("rank_sum"))
+    both = spark.range(2).select((F.col("id") == 1).alias("namespaced")).join(sums, "namespaced", "left")
+    none = F.lit(0.0)
+    # Two rows, so the unpartitioned total is bounded.
+    total = F.sum("rank_sum").over(Window.partitionBy())
+    return both.select("namespaced", F.coalesce("pages", F.lit(0)).cast("long").alias("pages"),
+                       F.coalesce("rank_sum", none).alias("rank_sum"), (F.coalesce("rank_sum", none) / total).alias("share"))
+
+
 def rank_change_by_step(spark: SparkSession, base_dir: str, steps: int = RANK_STEPS) -> DataFrame:
     """Largest and total absolute rank change of each step 1 … ``steps`` on the dump graph.
 
@@ -246,7 +265,6 @@ def leader_round_sizes(spark: SparkSession, base_dir: str, rounds: int = 10) ->
     sizes = all_rounds.join(per_round, "round", "left").select(
         "round", F.coalesce("leaders", F.lit(0)).cast("long").alias("leaders")
     )
-    from pyspark.sql import Window
     # ``sizes`` has exactly ``rounds`` rows, so this unpartitioned running sum is bounded.
     picked = F.sum("leaders").over(Window.orderBy("round").rowsBetween(Window.unboundedPreceding, 0))
     return sizes.select("round", "leaders", (F.lit(pages) - picked).cast("long").alias("left"))
