@@ -6,8 +6,9 @@ compared with those around it.  It is then refined: everything next to a vector
 is compared with each other, as neighbours of neighbours are likely neighbours.
 The pairs at or above the threshold join vectors into groups.
 
-A vector whose neighbour list is full of links may have more of them.  Lists are
-therefore enlarged to the whole group, where all links are counted exactly.  An
+A vector whose neighbour list is full of links may have more of them.  Its list is
+therefore enlarged by links that hold together all that was found linked around it,
+and then to the whole group, where all links are counted exactly.  An
 audit compares a sample with all vectors; while too many of its links are
 missing, further sweeps are added.
 """
@@ -26,7 +27,7 @@ from linkrank.llm.storage import keep
 from linkrank.session import shuffle_partitions
 
 THRESHOLD = 0.93
-#: Length of a neighbour list while the graph is refined.
+#: Length of a neighbour list while the graph is refined, without the links that hold groups together.
 NEIGHBOURS = 10
 #: Vectors compared with each other in a sweep.
 WINDOW = 256
@@ -37,6 +38,8 @@ AUDITED, RECALL, AUDITS = 256, 0.98, 4
 CHUNK = 1024
 
 PAIR = "a long, b long, cosine double"
+#: ``joins`` marks the links that hold a group together.
+NEAR_PAIR = f"{PAIR}, joins boolean"
 
 
 def _stack(column: pd.Series) -> np.ndarray:
@@ -62,16 +65,33 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return usable.mapInPandas(scale, "vec_id long, space string, unit binary")
 
 
-def _best_pairs(ids: np.ndarray, units: np.ndarray) -> pd.DataFrame:
-    """Each vector's nearest others among those given."""
+def spanning_links(link: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of links that connect all that the symmetric matrix ``link`` connects: a tree for each group."""
+    each = np.arange(len(link))
+    root, parent = each.copy(), each.copy()
+    while True:
+        around = np.where(link, root, len(link))
+        at = around.argmin(axis=1)
+        lower = around[each, at] < root
+        if not lower.any():
+            break
+        parent[lower], root[lower] = at[lower], around[each, at][lower]
+    child = np.flatnonzero(parent != each)
+    return child, parent[child]
+
+
+def _near_pairs(ids: np.ndarray, units: np.ndarray) -> pd.DataFrame:
+    """Each vector's nearest others among those given, and links that join all groups among them."""
     k = min(NEIGHBOURS, len(ids) - 1)
     if k < 1:
-        return pd.DataFrame({"a": [], "b": [], "cosine": []}).astype({"a": "int64", "b": "int64"})
+        return pd.DataFrame({"a": [], "b": [], "cosine": [], "joins": []}).astype(
+            {"a": "int64", "b": "int64", "joins": "bool"})
     cosine = units @ units.T
     np.fill_diagonal(cosine, -2)
     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-    return pd.DataFrame({"a": np.repeat(ids, k), "b": ids[near].reshape(-1),
-                         "cosine": np.take_along_axis(cosine, near, axis=1).reshape(-1)})
+    child, parent = spanning_links(cosine >= THRESHOLD)
+    a, b = np.append(np.repeat(np.arange(len(ids)), k), child), np.append(near.reshape(-1), parent)
+    return pd.DataFrame({"a": ids[a], "b": ids[b], "cosine": cosine[a, b], "joins": np.arange(len(a)) >= near.size})
 
 
 def sweep(nodes: DataFrame, number: int, bits: int) -> DataFrame:
@@ -100,25 +120,27 @@ def sweep(nodes: DataFrame, number: int, bits: int) -> DataFrame:
 
     def windows(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for _, group in rows.groupby("space"):
-            yield _best_pairs(group["node"].to_numpy(), _stack(group["unit"]))
+            yield _near_pairs(group["node"].to_numpy(), _stack(group["unit"]))
 
     ordered = (nodes.select("node", "space", "unit")
                .mapInPandas(project, "node long, space string, unit binary, cell long, place double")
                .repartitionByRange(shuffle_partitions(nodes.sparkSession), "space", "cell", "place")
                .sortWithinPartitions("space", "cell", "place"))
-    return ordered.mapInPandas(compare, PAIR)
+    return ordered.mapInPandas(compare, NEAR_PAIR)
 
 
 def nearest(pairs: DataFrame) -> DataFrame:
-    """The best ``NEIGHBOURS`` pairs of every vector."""
-    best = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "b")), False), 1, NEIGHBOURS)
-    return (pairs.groupBy("a").agg(best.alias("best")).select("a", F.explode("best").alias("e"))
-            .select("a", "e.b", "e.cosine"))
+    """The best ``NEIGHBOURS`` pairs of every vector, and all that join groups."""
+    once = pairs.repartition("a").groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.max("joins").alias("joins"))
+    ranked = F.sort_array(F.collect_list(F.struct("cosine", "b", "joins")), False)
+    return (once.groupBy("a").agg(ranked.alias("all"))
+            .select("a", F.explode(F.array_union(F.slice("all", 1, NEIGHBOURS), F.filter("all", lambda e: e["joins"]))).alias("e"))
+            .select("a", "e.b", "e.cosine", "e.joins"))
 
 
 def refine(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     """One round of NN-descent: compare all that lies next to the same vector."""
-    around = nearest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")).unionByName(graph)
+    around = nearest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", F.lit(False).alias("joins"))).unionByName(graph)
     beside = around.select(F.col("a").alias("pivot"), F.col("b").alias("node")).distinct().join(
         nodes.select("node", "unit"), "node")
     tasks = shuffle_partitions(nodes.sparkSession) * 4
@@ -207,7 +229,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
             found = sweep(nodes, number, bits)
             pairs = found if pairs is None else pairs.unionByName(found)
         graph = keep(nearest(pairs), "neighbours")
-        linked = keep(refine(graph, nodes).unionByName(graph.where(F.col("cosine") >= THRESHOLD)), "linked")
+        linked = keep(refine(graph, nodes).unionByName(graph.where(F.col("cosine") >= THRESHOLD).drop("joins")), "linked")
         roots = components(linked.select("a", "b"))
         if attempt == AUDITS or audit(nodes, roots) >= RECALL:
             break

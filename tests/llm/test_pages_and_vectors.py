@@ -102,6 +102,21 @@ def test_languages_of_no_documents(spark):
     assert document_languages(documents(spark, [])).count() == 0
 
 
+def vector_groups_by_hand(rows: list[tuple[int, list, int]]) -> dict[int, tuple[int, int, bool]]:
+    units = np.array([r[1] for r in rows])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    labels = np.array([r[2] for r in rows])
+    link = (units @ units.T >= 0.93) & (labels[:, None] == labels[None, :])
+    ids = np.array([r[0] for r in rows])
+    root = ids.copy()
+    while True:
+        least = np.where(link, root[None, :], 10 ** 9).min(axis=1)
+        if (least == root).all():
+            break
+        root = least
+    return {int(i): (int(n) - 1, int(r), bool(i == r)) for i, n, r in zip(ids, link.sum(axis=1), root, strict=True)}
+
+
 def test_embedding_groups_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr("linkrank.llm.neardup.CHUNK", 16)
     rng = np.random.default_rng(4)
@@ -116,22 +131,20 @@ def test_embedding_groups_equal_brute_force(spark, monkeypatch):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").withColumn("unit", F.lit(1))
     found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in near_duplicate_vectors(vectors).collect()}
 
-    usable = [r for r in rows if r[0] < 6000]
-    units = np.array([r[1] for r in usable])
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
-    labels = np.array([r[2] for r in usable])
-    link = (units @ units.T >= 0.93) & (labels[:, None] == labels[None, :])
-    ids = np.array([r[0] for r in usable])
-    root = ids.copy()
-    while True:
-        least = np.where(link, root[None, :], 10 ** 9).min(axis=1)
-        if (least == root).all():
-            break
-        root = least
-    expected = {int(i): (int(n) - 1, int(r), bool(i == r)) for i, n, r in zip(ids, link.sum(axis=1), root, strict=True)}
+    expected = vector_groups_by_hand([r for r in rows if r[0] < 6000])
     expected |= {r[0]: (0, r[0], True) for r in rows if r[0] >= 6000}
     assert found == expected
 
 
+def test_groups_of_near_copies_that_are_linked_with_each_other(spark):
+    rng = np.random.default_rng(8)
+    first, second = np.eye(32)[0], 0.955 * np.eye(32)[0] + 0.2966 * np.eye(32)[1]
+    rows = [(i, ((first if i % 2 else second) + 0.01 * rng.normal(size=32)).tolist(), 0) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in near_duplicate_vectors(vectors).collect()}
+    assert found == vector_groups_by_hand(rows)
+    assert {root for _, root, _ in found.values()} == {0}
+
+
 def test_embedding_groups_of_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
