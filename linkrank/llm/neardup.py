@@ -4,13 +4,15 @@ Only vectors with the same label are compared.  The graph starts from a few
 sweeps: vectors are sorted by the signs of random projections, and each is
 compared with those around it.  It is then refined: everything next to a vector
 is compared with each other, as neighbours of neighbours are likely neighbours.
+What is found goes back into the graph until few lists change.
 The pairs at or above the threshold join vectors into groups.
 
 A vector whose neighbour list is full of links may have more of them.  Its list is
 therefore enlarged by links that hold together all that was found linked around it,
 and then to the whole group, where all links are counted exactly.  An
 audit compares a sample with all vectors; while too many of its links are
-missing, further sweeps are added.
+missing, further sweeps are added.  If these do not suffice, all vectors are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -32,8 +34,12 @@ NEIGHBOURS = 10
 #: Vectors compared with each other in a sweep.
 WINDOW = 256
 SWEEPS, MORE_SWEEPS = 6, 6
-#: Vectors in the audit, the recall it asks for, and how often sweeps are added.
-AUDITED, RECALL, AUDITS = 256, 0.98, 4
+#: Refining ends when at most this share of the links in the lists is new.
+FEW_NEW = 0.01
+#: Vectors in the audit, and in a second one if fewer than ``LEAST_LINKED`` of them have links.
+AUDITED, LEAST_LINKED = (2048, 16_384), 100
+#: The recall that the audit asks for, and how often sweeps are added before all vectors are compared.
+RECALL, AUDITS = 0.98, 4
 #: Vectors of a group that one task compares with as many others.
 CHUNK = 1024
 
@@ -138,9 +144,11 @@ def nearest(pairs: DataFrame) -> DataFrame:
             .select("a", "e.b", "e.cosine", "e.joins"))
 
 
-def refine(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round of NN-descent: compare all that lies next to the same vector."""
+def refine(graph: DataFrame, nodes: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+    """One round of NN-descent: compare all that lies next to the same vector, or next to those in ``changed``."""
     around = nearest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine", F.lit(False).alias("joins"))).unionByName(graph)
+    if changed is not None:
+        around = around.join(changed, "a", "left_semi")
     beside = around.select(F.col("a").alias("pivot"), F.col("b").alias("node")).distinct().join(
         nodes.select("node", "unit"), "node")
     tasks = shuffle_partitions(nodes.sparkSession) * 4
@@ -161,24 +169,68 @@ def refine(graph: DataFrame, nodes: DataFrame) -> DataFrame:
             .groupBy("task").applyInPandas(compare, PAIR))
 
 
+def descend(graph: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Refine the graph until few of its links are new; returns it with all links found."""
+    links, changed = graph.where(F.col("cosine") >= THRESHOLD).drop("joins"), None
+    while True:
+        found = keep(refine(graph, nodes, changed), "refined")
+        links = links.unionByName(found)
+        both = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
+        better = keep(nearest(graph.unionByName(both.withColumn("joins", F.lit(False)))), "neighbours")
+        new = keep(better.join(graph.select("a", "b"), ["a", "b"], "left_anti").select("a", "b"), "new-neighbours")
+        graph = better
+        if new.count() <= FEW_NEW * graph.where(F.col("cosine") >= THRESHOLD).count():
+            return graph, links
+        changed = new.select("a").union(new.select("b")).distinct()
+
+
 def audit(nodes: DataFrame, roots: DataFrame) -> float:
-    """Share of the links of a sample, found by comparing it with all vectors, that lie within groups."""
-    grouped = nodes.join(roots, "node", "left").select("node", "space", "unit", F.coalesce("root", "node").alias("root"))
-    sample = grouped.orderBy(F.xxhash64("node")).limit(AUDITED).toPandas()
-    asked = {space: (_stack(g["unit"]), g["root"].to_numpy(), g["node"].to_numpy()) for space, g in sample.groupby("space")}
+    """Mean share of a vector's links that lie within its group, over the vectors of a sample that have links.
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for space, group in batch.groupby("space"):
-                if space in asked:
-                    units, root, node = asked[space]
-                    link = units @ _stack(group["unit"]).T >= THRESHOLD
-                    link &= node[:, None] != group["node"].to_numpy()[None, :]
-                    yield pd.DataFrame({"links": [int(link.sum())],
-                                        "found": [int((link & (root[:, None] == group["root"].to_numpy())).sum())]})
+    The links are found by comparing the sample with all vectors.
+    """
+    grouped = keep(nodes.join(roots, "node", "left").select(
+        "node", "space", "unit", F.coalesce("root", "node").alias("root")), "audited")
+    for size in AUDITED:
+        sample = grouped.orderBy(F.xxhash64("node")).limit(size).toPandas()
+        asked = {space: (_stack(g["unit"]), g["root"].to_numpy(), g["node"].to_numpy())
+                 for space, g in sample.groupby("space")}
+
+        def compare(batches: Iterator[pd.DataFrame], asked: dict = asked) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for space, group in batch.groupby("space"):
+                    units, root, node = asked.get(space, (np.zeros((0, 0)),) * 3)
+                    others = _stack(group["unit"]).T
+                    for start in range(0, len(units), WINDOW):
+                        part = slice(start, start + WINDOW)
+                        link = units[part] @ others >= THRESHOLD
+                        link &= node[part, None] != group["node"].to_numpy()
+                        within = link & (root[part, None] == group["root"].to_numpy())
+                        some = link.any(axis=1)
+                        yield pd.DataFrame({"node": node[part][some], "links": link.sum(axis=1)[some],
+                                            "within": within.sum(axis=1)[some]})
+
+        recall, linked = (grouped.mapInPandas(compare, "node long, links long, within long")
+                          .groupBy("node").agg((F.sum("within") / F.sum("links")).alias("recall"))
+                          .agg(F.avg("recall"), F.count("*")).first())
+        if linked >= LEAST_LINKED or len(sample) < size:
+            break
+    return recall if linked else 1.0
+
+
+def compare_all(nodes: DataFrame) -> DataFrame:
+    """Links that join all groups, from comparing all vectors of a space with each other, block by block."""
+    sizes = nodes.groupBy("space").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    placed = nodes.join(sizes, "space").withColumn("own", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
+    blocks = placed.select("space", "node", "unit", "own", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, units = rows["node"].to_numpy(), _stack(rows["unit"])
+        a, b = spanning_links(units @ units.T >= THRESHOLD)
+        return pd.DataFrame({"a": ids[a], "b": ids[b], "cosine": (units[a] * units[b]).sum(axis=1)})
 
-    total = grouped.mapInPandas(compare, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return total[1] / total[0] if total[0] else 1.0
+    return (blocks.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+            .groupBy("space", "i", "j").applyInPandas(compare, PAIR))
 
 
 def count_links(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -224,16 +276,17 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     bits = max(0, int(spaces / WINDOW).bit_length())
 
     pairs, done, goal = None, 0, SWEEPS
-    for attempt in range(AUDITS + 1):
+    for _ in range(AUDITS + 1):
         for number in range(done, goal):
             found = sweep(nodes, number, bits)
             pairs = found if pairs is None else pairs.unionByName(found)
-        graph = keep(nearest(pairs), "neighbours")
-        linked = keep(refine(graph, nodes).unionByName(graph.where(F.col("cosine") >= THRESHOLD).drop("joins")), "linked")
-        roots = components(linked.select("a", "b"))
-        if attempt == AUDITS or audit(nodes, roots) >= RECALL:
+        graph, links = descend(keep(nearest(pairs), "neighbours"), nodes)
+        roots = components(links.select("a", "b"))
+        if audit(nodes, roots) >= RECALL:
             break
         pairs, done, goal = graph, goal, goal + MORE_SWEEPS
+    else:
+        roots = components(compare_all(nodes).select("a", "b"))
 
     counts = count_links(nodes, roots)
     described = keep(nodes.join(roots, "node", "left").join(counts, "node", "left").select(

@@ -146,5 +146,16 @@ def test_groups_of_near_copies_that_are_linked_with_each_other(spark):
     assert {root for _, root, _ in found.values()} == {0}
 
 
+def test_all_vectors_are_compared_when_sweeps_miss_links(spark, monkeypatch):
+    for name, value in {"WINDOW": 2, "SWEEPS": 1, "AUDITS": 0, "CHUNK": 64}.items():
+        monkeypatch.setattr(f"linkrank.llm.neardup.{name}", value)
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(100, 24))
+    rows = [(i, (centres[i % 100] + 0.15 * rng.normal(size=24)).tolist(), 0) for i in range(300)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in near_duplicate_vectors(vectors).collect()}
+    assert found == vector_groups_by_hand(rows)
+
+
 def test_embedding_groups_of_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
