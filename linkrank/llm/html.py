@@ -4,9 +4,10 @@ A page is cut into blocks at its block-level tags.  Every block has a tag path,
 such as ``html/body/article/p``.  Articles put much text and punctuation into few
 paths, while menus and footers spread little text over many short blocks.  So
 the text length and the punctuation per block are aggregated for each path,
-smoothed over the page, fused into one ratio and compared with a threshold.  The
-blocks of the paths above it mark the element that holds the article, and
-all that is left of that element is returned: short paragraphs and headings too.
+smoothed over the page, fused into one ratio and compared with that of the page's
+typical text.  The blocks of the paths above this threshold mark the element that
+holds the article, and all that is left of that element is returned: short
+paragraphs and headings too.  Such blocks outside of it are returned as well.
 
 Elements that name themselves as something else (menus, adverts, forms, reader
 comments) are left out before the ratios are taken.
@@ -15,6 +16,7 @@ comments) are left out before the ratios are taken.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -55,6 +57,12 @@ SIDE_NAMES = set(
     "subscribe subscription toolbar widget widgets".split())
 
 
+#: A block counts as article text from this share of the ratio that the median character of the page has.
+LEAST_RATIO = 0.5
+#: The article's element is the innermost that holds this share of the article text.
+ARTICLE_SHARE = 0.9
+
+
 @dataclass
 class Element:
     tag: str
@@ -172,17 +180,25 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
     padded = np.vstack([values[:1], values, values[-1:]])
     smooth = (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
     fused = np.array([sqrt(a * (1 + b)) for a, b in smooth])
-    chosen = [b for b, f in zip(blocks, fused, strict=True) if f >= fused.max() - fused.std() and f > 0] or blocks
-
-    held = [b for b in chosen if b.container >= 0]
-    if held:
-        roots = {b.container for b in held}
+    own = np.array([max(0, len(b.text) - b.linked) for b in blocks])
+    order = np.argsort(fused)
+    summed = np.cumsum(own[order])
+    typical = fused[order][np.searchsorted(summed, summed[-1] / 2)]
+    chosen = fused > LEAST_RATIO * typical
+    if not chosen.any():
+        chosen[:] = True
+
+    text = own * chosen
+    held = np.array([b.container >= 0 for b in blocks])
+    if (held & chosen).any() and 2 * text[held].sum() >= text.sum():
+        roots = {b.container for b, c in zip(blocks, held & chosen, strict=True) if c}
         return [b for b in blocks if b.container in roots]
-    shared = chosen[0].parents[:-1]
-    for b in chosen[1:]:
-        while shared and b.parents[:len(shared)] != shared:
-            shared = shared[:-1]
-    return [b for b in blocks if b.parents[:len(shared)] == shared and (b.linked < len(b.text) / 2 or b in chosen)]
+    inside: Counter[int] = Counter()
+    for b, n in zip(blocks, text.tolist(), strict=True):
+        inside.update(dict.fromkeys(b.parents[:-1], n))
+    article = max((e for e, n in inside.items() if n >= ARTICLE_SHARE * text.sum()), default=None)
+    return [b for b, c in zip(blocks, chosen, strict=True)
+            if (c or article is None or article in b.parents) and (b.linked < len(b.text) / 2 or not text.any())]
 
 
 def main_text(html: str | None) -> str:

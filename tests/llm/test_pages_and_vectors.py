@@ -34,6 +34,22 @@ def test_main_text_is_the_article_alone(page):
     assert main_text(page) == EXPECTED
 
 
+def test_a_long_quotation_does_not_replace_the_article():
+    paragraph, quotation = "word, " * 3 + "text " * 36, "long, " * 8 + "quotation " * 75
+    parts = [f"<p>{paragraph}</p>"] * 10 + [f"<blockquote><p>{quotation}</p></blockquote>"] + [f"<p>{paragraph}</p>"] * 9
+    expected = [paragraph.strip()] * 10 + [quotation.strip()] + [paragraph.strip()] * 9
+    menu = "<ul><li><a href=1>Home</a></li><li><a href=2>News</a></li></ul>"
+    assert main_text(f"<body>{menu}<div>{''.join(parts)}</div></body>") == "\n".join(expected)
+    halves = f"<div>{''.join(parts[:12])}</div><div>{''.join(parts[12:])}</div>"
+    assert main_text(f"<body>{menu}{halves}</body>") == "\n".join(expected)
+
+
+def test_a_short_teaser_element_does_not_replace_the_article():
+    paragraph = "A sentence, with some words in it, that goes on. " * 4
+    page = f"<body><div>{f'<p>{paragraph}</p>' * 8}</div><article><p>{paragraph}</p></article></body>"
+    assert main_text(page).count(paragraph.strip()) == 9
+
+
 def test_text_is_decoded_and_white_space_joined():
     assert main_text("<article><p>a &lt;b&gt;\n\n c&nbsp;d <b>e</b>f<br>g</article>") == "a <b> c d ef g"
 
