@@ -10,7 +10,8 @@ holds the article, and all that is left of that element is returned: short
 paragraphs and headings too.  Such blocks outside of it are returned as well.
 
 Elements that name themselves as something else (menus, adverts, forms, reader
-comments) are left out before the ratios are taken.
+comments) are left out before the ratios are taken.  A class or id alone does not
+remove an element that holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ TOKEN = re.compile(
     r"|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
-ATTRIBUTE = re.compile(r"""(class|id|role|aria-hidden|hidden|style)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+#: Class names that tell what is in or beside an element, not what it is.
+MODIFIER = re.compile(r"(?:has|with|without|no)[-_]\S*", re.IGNORECASE)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 
@@ -68,6 +71,7 @@ class Element:
     tag: str
     number: int
     side: bool
+    named: tuple[int, ...]
 
 
 @dataclass
@@ -77,27 +81,43 @@ class Block:
     container: int
     text: str = ""
     linked: int = 0
-    parts: list[str] = field(default_factory=list)
+    parts: list[tuple[str, bool, tuple[int, ...]]] = field(default_factory=list)
 
 
-def _is_side(tag: str, attributes: str, in_container: bool) -> bool:
+def _is_side(tag: str, attributes: dict[str, str], in_container: bool) -> bool:
+    """Whether tag, role or style say that an element is hidden or not part of the article."""
     if tag in SIDE_TAGS or (tag == "header" and not in_container):
         return True
-    if tag in ("html", "body", "main") or not attributes:
+    if tag in ("html", "body", "main"):
         return False
-    for name, value in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or (name == "aria-hidden" and value.lower() == "true"):
-            return True
-        if name == "role" and value.lower() in SIDE_ROLES:
-            return True
-        if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE):
-            return True
-        if name in ("class", "id"):
-            names = {n.lower() for n in NAME.findall(value)}
-            if names & SIDE_NAMES or ("header" in names and not in_container):
-                return True
-    return False
+    return ("hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true"
+            or attributes.get("role", "").lower() in SIDE_ROLES
+            or bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", attributes.get("style", ""), re.IGNORECASE)))
+
+
+def _is_named_side(tag: str, attributes: dict[str, str], in_container: bool) -> bool:
+    """Whether class or id name something other than the article."""
+    if tag in ("html", "body", "main"):
+        return False
+    value = MODIFIER.sub(" ", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    names = {n.lower() for n in NAME.findall(value)}
+    return bool(names & SIDE_NAMES) or ("header" in names and not in_container)
+
+
+def _misnamed(blocks: list[Block]) -> set[int]:
+    """Elements that hold most of the page's text in spite of their names, with no article beside them."""
+    total = contained = 0
+    inside: Counter[int] = Counter()
+    contained_inside: Counter[int] = Counter()
+    for b in blocks:
+        for raw, linked, named in b.parts:
+            n = 0 if linked else len(raw.strip())
+            total += n
+            inside.update(dict.fromkeys(named, n))
+            if b.container >= 0:
+                contained += n
+                contained_inside.update(dict.fromkeys(named, n))
+    return {e for e, n in inside.items() if 2 * n > total and 4 * (contained - contained_inside[e]) < n}
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -116,8 +136,7 @@ def page_blocks(html: str) -> list[Block]:
             held = [e.number for e in outer if e.tag in CONTAINERS]
             current = Block("/".join(e.tag for e in outer), tuple(e.number for e in outer), held[0] if held else -1)
             blocks.append(current)
-        current.parts.append(raw)
-        current.linked += len(raw) * bool(links)
+        current.parts.append((raw, bool(links), stack[-1].named if stack else ()))
 
     def close(down_to: int) -> None:
         nonlocal links, current
@@ -155,13 +174,22 @@ def page_blocks(html: str) -> list[Block]:
         if tag in VOID or m["attributes"].endswith("/"):
             continue
         number += 1
-        side = bool(stack and stack[-1].side) or _is_side(
-            tag, m["attributes"], any(e.tag in CONTAINERS for e in stack))
-        stack.append(Element(tag, number, side))
+        in_container = any(e.tag in CONTAINERS for e in stack)
+        attributes: dict[str, str] = {}
+        for name, value in ATTRIBUTE.findall(m["attributes"]):
+            attributes.setdefault(name.lower(), value.strip("\"'"))
+        side = bool(stack and stack[-1].side) or _is_side(tag, attributes, in_container)
+        named = stack[-1].named if stack else ()
+        if attributes and _is_named_side(tag, attributes, in_container):
+            named = (*named, number)
+        stack.append(Element(tag, number, side, named))
         links += tag == "a"
     add(html[at:])
+    misnamed = _misnamed(blocks)
     for b in blocks:
-        b.text = " ".join(unescape("".join(b.parts)).split())
+        kept = [(raw, linked) for raw, linked, named in b.parts if misnamed.issuperset(named)]
+        b.text = " ".join(unescape("".join([raw for raw, _ in kept])).split())
+        b.linked = sum(len(raw) for raw, linked in kept if linked)
     return [b for b in blocks if b.text]
 
 

@@ -34,6 +34,20 @@ def test_main_text_is_the_article_alone(page):
     assert main_text(page) == EXPECTED
 
 
+@pytest.mark.parametrize("page", [
+    f"<body><div class='content with-sidebar'>{ARTICLE}</div></body>",
+    f"<body><article class='post has-comments'>{ARTICLE}</article><div class='comments'><p>{'I, too, like it. ' * 20}</p></div>",
+    f"<body><div id='page-widget'><article>{ARTICLE}<div class='ad'>Buy, now!</div></article></div></body>",
+])
+def test_names_do_not_remove_the_article(page):
+    assert main_text(page) == EXPECTED
+
+
+def test_words_in_other_attributes_hide_nothing():
+    page = "<article><p title='The hidden valley'>See <a href='/hidden-gems' data-hidden=1>these gems</a>, <span class=ad>buy</span>now.</p></article>"
+    assert main_text(page) == "See these gems, now."
+
+
 def test_a_long_quotation_does_not_replace_the_article():
     paragraph, quotation = "word, " * 3 + "text " * 36, "long, " * 8 + "quotation " * 75
     parts = [f"<p>{paragraph}</p>"] * 10 + [f"<blockquote><p>{quotation}</p></blockquote>"] + [f"<p>{paragraph}</p>"] * 9
