@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.storage import keep
@@ -30,10 +30,15 @@ BUCKETS = 1 << 16
 TRIGRAM_WEIGHT = 1 / 3
 #: Pseudo-counts that a host gets from its suffix, and a suffix from the whole table.
 SMOOTHING = 10.0
-#: The model is fitted on at most this many labelled texts.
-MAX_TRAINING_TEXTS = 2000
-#: Labels with a smaller share of the sample are taken for mistakes, not languages.
-LEAST_SHARE = 0.01
+#: The model is fitted on at most this many labelled texts of each language.
+TEXTS_PER_LANGUAGE = 500
+#: Labels with fewer texts are taken for mistakes, not languages.
+LEAST_TEXTS = 5
+#: Share of each language's probability that is spread evenly over all trigrams.
+UNSEEN = 0.1
+#: A text is in none of the languages if its mean log likelihood lies this far on the way
+#: from that of the language's own texts to that of unseen trigrams.
+FOREIGN = 0.6
 LEAST_POSTERIOR = 0.5
 
 _LETTERS = np.zeros(256, dtype=bool)
@@ -58,20 +63,22 @@ def trigrams(text: str | None) -> np.ndarray:
 class LanguageModel:
     languages: list[str]
     log_likelihood: np.ndarray  # BUCKETS x languages
+    least_fit: np.ndarray  # mean log likelihood per trigram that a text of each language reaches
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
     """Fit the trigram model on a bounded, repeatable sample of labelled texts.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``lang``.  The sample is the
-    ``MAX_TRAINING_TEXTS`` rows with the smallest hash of their id.
+    ``labelled`` has ``doc_id``, ``text`` and ``lang``.  The sample holds the
+    ``TEXTS_PER_LANGUAGE`` rows of each language with the smallest hash of their id.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = known.select("doc_id", "lang").orderBy(F.xxhash64("doc_id")).limit(MAX_TRAINING_TEXTS)
-    sizes = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
-    common = [lang for lang, n in sizes.items() if n >= LEAST_SHARE * sum(sizes.values())]
-    texts = (known.where(F.col("lang").isin(common))
-             .join(F.broadcast(sample.select("doc_id").distinct()), "doc_id").select("lang", "text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
+    sample = keep(known.select("doc_id", "lang").withColumn("place", place)
+                  .where(F.col("place") <= TEXTS_PER_LANGUAGE), "language-sample")
+    languages = sorted(r["lang"] for r in sample.groupBy("lang").count().where(F.col("count") >= LEAST_TEXTS).collect())
+    chosen = sample.where(F.col("lang").isin(languages)).select("doc_id", "lang").distinct()
+    texts = known.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,26 +88,34 @@ def fit(labelled: DataFrame) -> LanguageModel:
 
     rows = (texts.mapInPandas(count, "lang string, gram int, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(rows["lang"].unique())
-    counts = np.full((BUCKETS, len(languages)), 0.5)
+    share = np.full((BUCKETS, len(languages)), UNSEEN / BUCKETS)
+    typical = np.zeros(len(languages))
     for i, lang in enumerate(languages):
         own = rows[rows["lang"] == lang]
-        counts[own["gram"], i] += own["n"]
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=0)))
+        part = own["n"].to_numpy() / max(1, own["n"].sum())
+        share[own["gram"], i] += (1 - UNSEEN) * part
+        typical[i] = part @ np.log(share[own["gram"], i])
+    return LanguageModel(languages, np.log(share), typical + FOREIGN * (np.log(UNSEEN / BUCKETS) - typical))
 
 
 def _text_evidence(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``evidence``: the log likelihood of the text in each language, null without letters."""
+    """Add ``evidence``, the log likelihood of the text in each language, and ``fits``, whether it can be in it.
+
+    Both are null without letters.
+    """
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             grams = [trigrams(t) for t in batch["text"]]
             out = batch.drop(columns="text")
-            out["evidence"] = [
-                (model.log_likelihood[g].sum(axis=0) * TRIGRAM_WEIGHT).tolist() if len(g) else None for g in grams]
+            sums = [model.log_likelihood[g].sum(axis=0) if len(g) else None for g in grams]
+            out["evidence"] = [x if x is None else (x * TRIGRAM_WEIGHT).tolist() for x in sums]
+            out["fits"] = [x if x is None else (x >= model.least_fit * len(g)).tolist()
+                           for x, g in zip(sums, grams, strict=True)]
             yield out
 
-    return texts.mapInPandas(score, "id long, declared string, host string, suffix string, evidence array<double>")
+    return texts.mapInPandas(score, "id long, declared string, host string, suffix string, evidence array<double>, "
+                               "fits array<boolean>")
 
 
 def identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -110,7 +125,7 @@ def identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
     ignored and any value may be null.  Returns ``id``, ``declared``,
     ``language``, ``posterior`` and ``kept``.  A text without letters has no
     language and is not kept, nor is one whose best language is less likely
-    than ``LEAST_POSTERIOR``.  Equal posteriors go to the first language in
+    than ``LEAST_POSTERIOR`` or explains its trigrams far worse than its own texts.  Equal posteriors go to the first language in
     alphabetical order.
     """
     languages = model.languages
@@ -154,13 +169,14 @@ def identify(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     fused = F.zip_with(F.zip_with("evidence", "prior", lambda a, b: a + b), declared[F.col("declared")],
                        lambda a, b: a + b)
-    result = scored.join(host_prior, "host", "left").select("id", "declared", fused.alias("fused"))
+    result = scored.join(host_prior, "host", "left").select("id", "declared", "fits", fused.alias("fused"))
     top = F.array_max("fused")
     share = 1 / F.aggregate("fused", F.lit(0.0), lambda total, x: total + F.exp(x - top))
+    fits = F.col("fits")[F.array_position("fused", top).cast("int") - 1]
     language = F.when(top.isNotNull(), F.array(*map(F.lit, languages))[F.array_position("fused", top).cast("int") - 1])
     return result.select("id", "declared", language.alias("language"),
                          F.coalesce(share, F.lit(0.0)).alias("posterior"),
-                         F.coalesce(share >= LEAST_POSTERIOR, F.lit(False)).alias("kept"))
+                         F.coalesce((share >= LEAST_POSTERIOR) & fits, F.lit(False)).alias("kept"))
 
 
 def document_languages(docs: DataFrame) -> DataFrame:

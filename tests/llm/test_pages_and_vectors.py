@@ -128,6 +128,16 @@ def test_languages_of_documents_and_pages(spark):
     assert found[500] == "de" and found[501] is None
 
 
+def test_rare_languages_are_known_and_others_rejected(spark):
+    italian = "il tempo è bello e noi camminiamo per la città con i nostri amici"
+    rows = [(i, f"{ENGLISH if i % 2 else GERMAN} {i}", "en" if i % 2 else "de") for i in range(1600)]
+    rows += [(2000 + i, f"{italian} {i}", "it") for i in range(8)]
+    odd = [(3000, "погода хорошая и мы гуляем по городу с нашими друзьями", None), (3001, "xqzv kjwq pfxg vvkq zzxj qwpk jxqh " * 3, "en")]
+    found = {r["doc_id"]: (r["language"], r["kept"]) for r in document_languages(documents(spark, [*rows, *odd])).collect()}
+    assert all(found[i] == (lang, True) for i, _, lang in rows)
+    assert not found[3000][1] and not found[3001][1]
+
+
 def test_languages_of_no_documents(spark):
     assert document_languages(documents(spark, [])).count() == 0
 
