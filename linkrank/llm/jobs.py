@@ -18,9 +18,11 @@ from linkrank.llm.langid import document_languages, fit, page_languages
 from linkrank.llm.lines import dedup_lines
 from linkrank.llm.neardup import near_duplicate_vectors
 from linkrank.llm.packing import pack_documents
+from linkrank.llm.passages import remove_repeated_passages
 from linkrank.llm.quality import quality_verdicts
 from linkrank.llm.storage import read
 from linkrank.llm.warc import archive_summary
+from linkrank.llm.whitening import whitened_vectors
 
 
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,3 +79,14 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate group and number of links of every embedding."""
     return near_duplicate_vectors(read(spark, base_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how many words stand in passages of earlier documents, and a digest of the rest."""
+    return remove_repeated_passages(read(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_whitening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding."""
+    return whitened_vectors(read(spark, base_dir, "embeddings"))
