@@ -11,8 +11,8 @@ occurs in a document with a smaller id are removed.
    are merged.  Pieces with the same anchor are brought together, which tells for
    every window the first and the last document that holds it.
 3. *Locate.*  The windows of several documents are compiled into Aho-Corasick
-   automata, one for each shard of anchors that fits into memory, and all pieces
-   of the shard are streamed through it.  It reads one sign per word.
+   automata, one for each small shard of anchors, and all pieces of the shard are
+   streamed through it.  It reads one sign per word.
 
 An anchor that very many documents share can stand in very many different
 contexts.  Such an anchor is replaced by a hash of the whole window, so no group
@@ -38,10 +38,11 @@ WINDOW = 13
 ANCHOR = 5
 
 #: An anchor in more documents than this, or than a share of all shared anchors, gives way to whole windows.
-COMMON_ANCHOR = 10_000
+COMMON_ANCHOR = 1000
 COMMON_ANCHORS = 100_000
-#: Words that one automaton's pieces hold together, and windows of one piece.
-SHARD_WORDS = 200_000
+#: Words that one automaton's pieces hold together: compiling takes time in the square of the distinct ones.
+SHARD_WORDS = 12_000
+#: Windows of one piece.
 PIECE_WINDOWS = 1000
 
 _CHARS = 1_000_000
@@ -184,14 +185,14 @@ def _locate(shard: pd.DataFrame) -> pd.DataFrame:
     return result[[*map(bool, found)]]
 
 
-def locate_windows(pieces: DataFrame) -> DataFrame:
+def locate_windows(pieces: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     """``anchor, code, places, owners``: see ``_locate``; ``pieces`` is ``anchor, code, piece, low, high``."""
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = pd.DataFrame()
         for batch in batches:
             waiting = pd.concat([waiting, batch], ignore_index=True)
             size = waiting["piece"].str.count(" ") + 1
-            shard = (size.cumsum() // SHARD_WORDS).groupby(waiting["anchor"], sort=False).transform("first")
+            shard = (size.cumsum() // shard_words).groupby(waiting["anchor"], sort=False).transform("first")
             complete = (shard < shard.iloc[-1]) & (waiting["anchor"] != waiting["anchor"].iloc[-1])
             for _, own in waiting[complete].groupby(shard[complete], sort=False):
                 yield _locate(own)

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import random
 
-import pytest
-
 from linkrank.llm import passages
-from linkrank.llm.passages import WINDOW, remove_repeated_passages
+from linkrank.llm.passages import WINDOW, locate_windows, remove_repeated_passages
 from tests.llm.frames import documents
 
 
@@ -66,14 +64,20 @@ def test_words_of_earlier_passages_go_and_no_others(spark):
     assert found_rows(remove_repeated_passages(docs.coalesce(1))) == plain_search(rows)
 
 
-@pytest.mark.parametrize("setting", ["COMMON_ANCHOR", "SHARD_WORDS"])
-def test_common_anchors_and_small_shards_lose_nothing(spark, monkeypatch, setting):
-    monkeypatch.setattr(passages, setting, 3)
+def test_common_anchors_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(passages, "COMMON_ANCHOR", 3)
     monkeypatch.setattr(passages, "COMMON_ANCHORS", 10 ** 9)
     rows = corpus()
     assert found_rows(remove_repeated_passages(documents(spark, rows))) == plain_search(rows)
 
 
+def test_shards_of_any_size_find_the_same_windows(spark):
+    rows = [(i // 9, j, " ".join(story(i // 9, 20)[j:j + 17]), i, i + j) for i in range(90) for j in range(4)]
+    pieces = spark.createDataFrame(rows, "anchor long, code long, piece string, low long, high long")
+    found = [sorted(map(str, locate_windows(pieces, size).collect())) for size in (1, 200, 10 ** 6)]
+    assert found[0] == found[1] == found[2] and found[0]
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs = documents(spark, [(1, " ".join(story(1, 20)), "en"), (2, " ".join(story(1, 20)), "en")])
     assert remove_repeated_passages(docs.limit(0)).collect() == []
