@@ -109,22 +109,16 @@ def route_topic_hubs(spark: SparkSession, base_dir: str) -> DataFrame:
 def route_degree(spark: SparkSession, base_dir: str) -> DataFrame:
     """Departures, arrivals and distinct destinations of every known or flown airport.
 
-    One aggregation over a union of departure rows, arrival rows and airport
-    rows; the hub's many legs are summed map-side before the shuffle.
+    Each leg gives a departure and an arrival row, so the legs are read once.  The
+    hub's many rows are summed map-side before the shuffle.
     """
-    flown = legs(spark, base_dir, "origin_id", "dest_id")
-    departures = flown.select(
-        F.col("origin_id").alias("airport_id"), F.lit(1).alias("dep"), F.lit(0).alias("arr"),
-        F.col("dest_id").alias("dest"),
-    )
-    arrivals = flown.where(F.col("dest_id").isNotNull()).select(
-        F.col("dest_id").alias("airport_id"), F.lit(0).alias("dep"), F.lit(1).alias("arr"),
-        F.lit(None).cast("long").alias("dest"),
-    )
-    listed = airports(spark, base_dir).select(
-        "airport_id", F.lit(0).alias("dep"), F.lit(0).alias("arr"), F.lit(None).cast("long").alias("dest")
-    )
-    rows = departures.unionByName(arrivals).unionByName(listed)
+    none, one, zero = F.lit(None).cast("long"), F.lit(1), F.lit(0)
+    ends = legs(spark, base_dir, "origin_id", "dest_id").select(F.inline(F.array(
+        F.struct(F.col("origin_id").alias("airport_id"), one.alias("dep"), zero.alias("arr"), F.col("dest_id").alias("dest")),
+        F.struct(F.col("dest_id").alias("airport_id"), zero.alias("dep"), one.alias("arr"), none.alias("dest")),
+    ))).where(F.col("airport_id").isNotNull())
+    listed = airports(spark, base_dir).select("airport_id", zero.alias("dep"), zero.alias("arr"), none.alias("dest"))
+    rows = ends.unionByName(listed)
     return rows.groupBy("airport_id").agg(
         F.sum("dep").cast("long").alias("departures"),
         F.sum("arr").cast("long").alias("arrivals"),

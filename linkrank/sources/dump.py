@@ -21,6 +21,22 @@ from pyspark.sql import functions as F
 
 PAGE_START = "<page>"
 PAGE_END = "</page>"
+#: ``monotonically_increasing_id`` holds the row's place in its partition in this many low bits.
+ROW_BITS = 33
+
+
+def _reader(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` whose file scans give every split a task of its own.
+
+    Spark packs small splits into one task until their sizes and opening costs
+    fill it, so an opening cost as large as a task keeps them apart.
+    """
+    reader = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            reader.conf.set(key, value)
+    reader.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return reader
 
 
 def scan_tagged_records(spark: SparkSession, path: str, start: str = PAGE_START,
@@ -28,14 +44,14 @@ def scan_tagged_records(spark: SparkSession, path: str, start: str = PAGE_START,
     """``(file, record)``: every complete ``start … end`` block of the text files at ``path``.
 
     ``record`` runs from the start tag through the first following end tag,
-    bytes unchanged; ``file`` is the name of the file it came from.
+    bytes unchanged; ``file`` is the name of the file it came from.  The files are
+    read once: as every split has its own task, a file's first chunk is the first
+    row of the task whose split begins the file.
     """
-    chunks = spark.read.option("lineSep", start).option("wholetext", "false").text(path).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), "value")
-    # Rows are numbered in file order within a split, the same way in both scans.
-    heads = chunks.where("block = 0").groupBy("path").agg(F.min("at").alias("at"))
-    complete = chunks.where(F.col("value").contains(end)).join(heads, ["path", "at"], "left_anti")
+    chunks = _reader(spark).read.option("lineSep", start).text(path).select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1).alias("row"), "value")
+    complete = chunks.where(F.col("value").contains(end) & ~((F.col("block") == 0) & (F.col("row") == 0)))
     return complete.select(
         "file",
         F.concat(F.lit(start), F.substring_index(F.col("value"), end, 1), F.lit(end)).alias("record"),

@@ -7,6 +7,7 @@ import pytest
 from linkrank.operators import rank as R
 from linkrank.plans import points, routes, saved_state, wiki
 from linkrank.session import cut_lineage
+from linkrank.sources.dump import scan_tagged_records
 from tests.conftest import table_dir
 
 BASE = table_dir("sf0.001")
@@ -76,3 +77,13 @@ def test_shuffles_never_carry_page_bodies(spark, job, tmp_path):
     for line in _plan(df).splitlines():
         if "Exchange hashpartitioning" in line:
             assert "record#" not in line and "text#" not in line, line
+
+
+def test_dump_files_are_read_once(spark, tmp_path):
+    (tmp_path / "dump.xml").write_text("<mediawiki><page>a</page></mediawiki>")
+    for df in (scan_tagged_records(spark, str(tmp_path)), wiki.build_link_graph(spark, str(tmp_path))):
+        assert _plan(df).count("FileScan text") == 1
+
+
+def test_route_legs_are_read_once(spark):
+    assert _plan(routes.route_degree(spark, BASE)).count("route_legs.parquet") == 1
