@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from linkrank.operators import rank as R
 from linkrank.operators import sketches as S
 from linkrank.operators.stats import hit_ratio
+from linkrank.operators.timetable import earliest_arrivals
 from linkrank.operators.topics import peel_topics
 from linkrank.session import cut_lineage
 from linkrank.sources.tables import read_table
 
 RANK_STEPS = 10
 HUB_AIRPORT = 100003
+#: Legs are reported without arrival times.
+FLIGHT_TIME = "3 hours"
 
 
 def legs(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
@@ -136,6 +139,13 @@ def route_unknown_airports(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def route_earliest_arrival(spark: SparkSession, base_dir: str, start: int = HUB_AIRPORT) -> DataFrame:
+    """How soon a traveller from ``start`` can be at every other airport, and the leg that brings them there."""
+    flown = legs(spark, base_dir, "origin_id", "dest_id", "departed_at").where(F.col("dest_id").isNotNull())
+    timed = cut_lineage(flown.withColumn("arrived_at", F.col("departed_at") + F.expr(f"INTERVAL {FLIGHT_TIME}")))
+    return earliest_arrivals(timed, start)
+
+
 def route_hub_share(spark: SparkSession, base_dir: str, airport_id: int = HUB_AIRPORT) -> DataFrame:
     """Share of all legs departing from ``airport_id``."""
     flown = legs(spark, base_dir, "origin_id")
