@@ -135,8 +135,12 @@ def build_adjacency(edges: DataFrame, initial_rank: float = INITIAL_RANK) -> Dat
     every edit) sends each distinct target once, not once per occurrence; the
     list is rebuilt from the counts.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    entries = F.array_sort(F.collect_list(F.struct("dst", "n")))
+    return adjacency_of_pairs(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")), initial_rank)
+
+
+def adjacency_of_pairs(pairs: DataFrame, initial_rank: float = INITIAL_RANK) -> DataFrame:
+    """The same from counted edges, one row ``(src, dst, n)`` per pair."""
+    entries = F.array_sort(F.collect_list(F.struct("dst", F.col("n").cast("int").alias("n"))))
     return pairs.groupBy(F.col("src").alias("page")).agg(
         F.lit(float(initial_rank)).alias("rank"),
         F.flatten(F.transform(entries, lambda e: F.array_repeat(e["dst"], e["n"]))).alias("links"),

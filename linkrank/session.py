@@ -1,11 +1,11 @@
 """Session-level helpers: where intermediate results live, and how lineage is cut.
 
-Iterative jobs (ranking, topic peeling, streaming snapshots) must not keep an
+Iterative jobs (ranking, topic peeling) must not keep an
 ever-growing plan, and must survive the loss of an executor.  They therefore
 materialise intermediate frames with a *reliable* ``DataFrame.checkpoint()``
 into the folder the cluster names in ``spark.checkpoint.dir`` (a shared file
 system such as HDFS or an object store).  Sinks that a job writes for its
-readers (ranking lines, quarantine tables, snapshots) go below the same shared
+readers (ranking lines, quarantine tables) go below the same shared
 folder unless the caller passes explicit paths.
 """
 
@@ -22,8 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, configuring the context if needed.
 
     The folder comes from the context (``setCheckpointDir``) or, failing that,
-    from ``spark.checkpoint.dir``.  Only when neither is set, as in a local
-    test session, is a folder below the SQL warehouse used.
+    from ``spark.checkpoint.dir``.  When neither is set, a local session gets a
+    folder below the SQL warehouse, and a cluster an error: its executors share
+    no folder that could be guessed.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -31,6 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_linkrank_checkpoints"
     sc.setCheckpointDir(configured)

@@ -20,14 +20,10 @@ from linkrank.operators import rank as R
 from linkrank.operators import wiki as WK
 from linkrank.sources.tables import WIKI_DUMP
 from linkrank.streaming import FILES_PER_BATCH
-from linkrank.streaming.snapshots import BatchLog, BucketedTable, SnapshotTable
+from linkrank.streaming.parts import add_part, read_parts, run, sum_batches
 
-EDGE_SCHEMA = "src STRING, dst STRING"
-STATE_SCHEMA = "page STRING, rank DOUBLE, links ARRAY<STRING>"
-PAIRS_SCHEMA = "target STRING, src STRING, n BIGINT"
-WANTED_SCHEMA = "target STRING, edges BIGINT, sources BIGINT"
-# Hash buckets of the streamed state tables; a micro-batch rewrites only the buckets it touches.
-STATE_BUCKETS = 64
+EDGE_SCHEMA = "record_id BIGINT, src STRING, dst STRING"
+PAIR_SCHEMA = "src STRING, dst STRING, n BIGINT"
 
 
 def read_block_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -43,116 +39,69 @@ def read_block_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return WK.parse_blocks(stream).dropDuplicates(["record_id"])
 
 
-def _run(writer, checkpoint_dir: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def stream_dump_to_edges(spark: SparkSession, source_dir: str, table_dir: str,
                          checkpoint_dir: str,
                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append ``(record_id, src, dst)`` edges of every new block to a Parquet table."""
     edges = WK.block_edges(read_block_stream(spark, source_dir, files_per_batch))
-    _run(edges.writeStream.format("parquet").outputMode("append").option("path", table_dir),
-         checkpoint_dir)
-    return spark.read.parquet(table_dir)
+    run(edges.writeStream.format("parquet").outputMode("append").option("path", table_dir), checkpoint_dir)
+    return spark.read.schema(EDGE_SCHEMA).parquet(table_dir)
 
 
-def stream_link_state_upsert(spark: SparkSession, source_dir: str, table_dir: str,
-                             checkpoint_dir: str, buckets: int = STATE_BUCKETS,
-                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Keep a ``(page, rank, links)`` state table current: merge each batch's links by page.
+def _pairs(blocks: DataFrame) -> DataFrame:
+    """Links of one micro-batch, counted per pair of page and target."""
+    return WK.block_edges(blocks).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
-    The state is bucketed by a hash of the page; a batch reads and rewrites
-    only the buckets of the pages it brings, so its cost follows the batch.
-    """
-    table = BucketedTable(spark, table_dir, STATE_SCHEMA, buckets)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        new = WK.build_adjacency(WK.block_edges(batch).select("src", "dst")).persist()
-        try:
-            touched = table.touched(new, "page")
-            if not touched:
-                return
-            old, add = table.read(before=batch_id, buckets=touched).alias("old"), new.alias("add")
-            merged = old.join(add, "page", "full").select(
-                "page", F.lit(1.0).alias("rank"),
-                F.array_sort(F.concat(
-                    F.coalesce(F.col("old.links"), F.array().cast("array<string>")),
-                    F.coalesce(F.col("add.links"), F.array().cast("array<string>")),
-                )).alias("links"),
-            )
-            # Untouched pages of a touched bucket are carried over unchanged by the full join.
-            table.commit(merged, batch_id, "page", touched)
-        finally:
-            new.unpersist()
+def _total(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("src", "dst").agg(F.sum("n").alias("n"))
+
 
-    _run(read_block_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(upsert), checkpoint_dir)
-    return table.read()
+def stream_link_state_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Keep the link-graph state ``(page, rank, links)`` current while blocks arrive.
 
+    Each batch adds its link counts, and a page's links are those of all batches
+    together.  The state can be read at any time, also between runs.
+    """
+    blocks = read_block_stream(spark, source_dir, files_per_batch)
+    return WK.adjacency_of_pairs(_total(sum_batches(blocks, _pairs, table_dir, checkpoint_dir, PAIR_SCHEMA)))
 
-def stream_red_link_counts(spark: SparkSession, source_dir: str, table_dir: str,
-                           checkpoint_dir: str, buckets: int = STATE_BUCKETS,
+
+def stream_red_link_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Wanted pages (targets that are not pages) with link and source counts, kept current.
 
-    Three tables share one bucketing by name: accumulated ``(target, src, n)``
-    link counts (bucketed by target), the pages seen (bucketed by page) and
-    the published result.  A batch touches only the buckets of the targets and
-    page names it brings; a target is retracted as soon as a block titled
-    with its name arrives.
+    The pages are the sources of the same link counts, so a target stops being
+    wanted with the batch that brings its page.
     """
-    pairs_table = BucketedTable(spark, f"{table_dir}/pairs", PAIRS_SCHEMA, buckets)
-    pages_table = BucketedTable(spark, f"{table_dir}/pages", "page STRING", buckets)
-    result_table = BucketedTable(spark, f"{table_dir}/wanted", WANTED_SCHEMA, buckets)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        edges = WK.block_edges(batch).persist()
-        try:
-            new_pairs = edges.groupBy(F.col("dst").alias("target"), "src").agg(F.count(F.lit(1)).alias("n"))
-            new_pages = edges.select(F.col("src").alias("page")).distinct()
-            touched = pairs_table.touched(new_pairs, "target") | pages_table.touched(new_pages, "page")
-            if not touched:
-                return
-            pairs = pairs_table.read(before=batch_id, buckets=touched).unionByName(new_pairs).groupBy(
-                "target", "src").agg(F.sum("n").alias("n"))
-            pages = pages_table.read(before=batch_id, buckets=touched).unionByName(new_pages).distinct()
-            pairs_table.commit(pairs, batch_id, "target", touched)
-            pages_table.commit(pages, batch_id, "page", touched)
-            pairs = pairs_table.read(buckets=touched)
-            pages = pages_table.read(buckets=touched)
-            wanted = pairs.join(pages.withColumnRenamed("page", "target"), "target", "left_anti")
-            counts = wanted.groupBy("target").agg(
-                F.sum("n").cast("long").alias("edges"), F.count(F.lit(1)).alias("sources")
-            )
-            # A touched bucket may end up with no wanted target; it is published empty.
-            result_table.commit(counts, batch_id, "target", touched)
-        finally:
-            edges.unpersist()
+    blocks = read_block_stream(spark, source_dir, files_per_batch)
+    pairs = _total(sum_batches(blocks, _pairs, table_dir, checkpoint_dir, PAIR_SCHEMA))
+    counts = pairs.groupBy(F.col("dst").alias("target")).agg(F.sum("n").alias("edges"), F.count(F.lit(1)).alias("sources"))
+    return counts.join(pairs.select(F.col("src").alias("target")).distinct(), "target", "left_anti")
 
-    _run(read_block_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(update), checkpoint_dir)
-    return result_table.read()
 
-
-def incremental_rank_refresh(spark: SparkSession, source_dir: str, table_dir: str,
-                             checkpoint_dir: str, steps: int = 10,
+def incremental_rank_refresh(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, steps: int = 10,
                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Re-rank all blocks so far after every batch; publish each complete ranking atomically.
+    """Re-rank all blocks so far after every batch; readers see the last complete ranking.
 
-    Each batch's edges are appended to a batch log (a replayed batch writes a
-    second, identical attempt that readers ignore), then the whole graph so
-    far is ranked from 1.0 and published as a new ranking version.
+    A ranking counts as published once its number is added to a table of its own,
+    after all its rows are written.
     """
-    edge_log = BatchLog(spark, f"{table_dir}/edges")
-    rankings = SnapshotTable(spark, f"{table_dir}/ranking")
+    links_dir, ranking_dir, published_dir = (f"{table_dir}/{name}" for name in ("links", "ranking", "published"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        edge_log.append(WK.block_edges(batch).select("src", "dst"), batch_id)
-        so_far = edge_log.read(EDGE_SCHEMA, upto=batch_id)
-        ranked = R.pagerank(WK.graph_ranks(so_far), so_far, steps).select("page", "rank")
-        rankings.commit(ranked, batch_id)
-
-    _run(read_block_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(refresh), checkpoint_dir)
-    return rankings.latest()
+        add_part(_pairs(batch), links_dir, batch_id)
+        so_far = _total(read_parts(spark, links_dir, PAIR_SCHEMA).where(F.col("batch") <= batch_id)).persist()
+        try:
+            pages = so_far.groupBy(F.col("src").alias("page")).agg(F.lit(1.0).alias("rank"), F.sum("n").alias("out_degree"))
+            add_part(R.pagerank(pages, so_far, steps).select("page", "rank"), ranking_dir, batch_id)
+        finally:
+            so_far.unpersist()
+        add_part(spark.range(1).select(F.lit(steps).alias("steps")), published_dir, batch_id)
+
+    run(read_block_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(refresh), checkpoint_dir)
+    last = read_parts(spark, published_dir, "steps INT").agg(F.max("batch")).first()[0]
+    ranking = read_parts(spark, ranking_dir, "page STRING, rank DOUBLE").where(F.col("batch") == F.lit(last))
+    # Ranks of a replayed batch can differ in their last bits, as sums run in another order.
+    return ranking.groupBy("page").agg(F.min("rank").alias("rank"))

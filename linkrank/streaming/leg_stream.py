@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.sources.tables import ROUTE_LEGS
-from linkrank.streaming.dump_stream import _run
 from linkrank.streaming import FILES_PER_BATCH
-from linkrank.streaming.snapshots import BucketedTable
+from linkrank.streaming.parts import run, sum_batches
 
 HOURLY_SCHEMA = "window_start TIMESTAMP, origin_id BIGINT, legs BIGINT"
-# Hash buckets of the hourly table; a micro-batch rewrites only the buckets of the hours it updates.
-HOUR_BUCKETS = 64
 
 
 def read_leg_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -32,38 +29,20 @@ def stream_leg_dedup(spark: SparkSession, source_dir: str, table_dir: str,
     since a repeat may come at any time).
     """
     unique = read_leg_stream(spark, source_dir, files_per_batch).dropDuplicates(["leg_id"])
-    _run(unique.writeStream.format("parquet").outputMode("append").option("path", table_dir),
-         checkpoint_dir)
-    return spark.read.parquet(table_dir)
+    run(unique.writeStream.format("parquet").outputMode("append").option("path", table_dir), checkpoint_dir)
+    return spark.read.schema(ROUTE_LEGS).parquet(table_dir)
 
 
-def stream_hourly_departures(spark: SparkSession, source_dir: str, table_dir: str,
-                             checkpoint_dir: str, buckets: int = HOUR_BUCKETS,
+def stream_hourly_departures(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Legs per origin airport and UTC departure hour, however late they are reported.
 
-    There is no watermark, so no late leg is dropped; the state keeps one key per
-    leg and one count per airport and hour.  Updated counts are upserted into a
-    table bucketed by hour, so a batch rewrites only the buckets of the hours it
-    updates.
+    Each batch adds its own counts, late legs included, and readers sum them up.
+    The only state is one key per leg.
     """
-    legs = read_leg_stream(spark, source_dir, files_per_batch).dropDuplicates(["leg_id"])
-    counts = legs.groupBy(F.window("departed_at", "1 hour"), "origin_id").agg(
-        F.count(F.lit(1)).alias("legs")
-    )
-    table = BucketedTable(spark, table_dir, HOURLY_SCHEMA, buckets)
+    def hourly(legs: DataFrame) -> DataFrame:
+        return legs.groupBy(F.date_trunc("hour", "departed_at").alias("window_start"), "origin_id").agg(F.count(F.lit(1)).alias("legs"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.select(F.col("window.start").alias("window_start"), "origin_id", "legs").persist()
-        try:
-            touched = table.touched(updated, "window_start")
-            if not touched:
-                return
-            kept = table.read(before=batch_id, buckets=touched).join(
-                updated.select("window_start", "origin_id"), ["window_start", "origin_id"], "left_anti")
-            table.commit(kept.unionByName(updated), batch_id, "window_start", touched)
-        finally:
-            updated.unpersist()
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir)
-    return table.read()
+    legs = read_leg_stream(spark, source_dir, files_per_batch).dropDuplicates(["leg_id"])
+    counts = sum_batches(legs, hourly, table_dir, checkpoint_dir, HOURLY_SCHEMA)
+    return counts.groupBy("window_start", "origin_id").agg(F.sum("legs").alias("legs"))

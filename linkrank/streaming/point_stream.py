@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.stats import inside_unit_circle
 from linkrank.sources.tables import SAMPLE_POINTS
-from linkrank.streaming.dump_stream import _run
 from linkrank.streaming import FILES_PER_BATCH
-from linkrank.streaming.snapshots import SnapshotTable
+from linkrank.streaming.parts import sum_batches
 
 SCALE = 4.0
 SECONDS_PER_DAY = 86400
@@ -34,38 +33,25 @@ def _estimate() -> F.Column:
     return F.try_divide(F.lit(SCALE) * F.col("hits"), F.col("total").cast("double")).cast("double")
 
 
-def stream_point_hit_ratio(spark: SparkSession, source_dir: str, table_dir: str,
-                           checkpoint_dir: str,
+def _summed(column: str) -> F.Column:
+    return F.coalesce(F.sum(column), F.lit(0)).cast("long").alias(column)
+
+
+def stream_point_hit_ratio(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Running pi estimate over distinct points, one published row per micro-batch.
+    """Running pi estimate over distinct points: every batch adds its hits and total to the sums read here.
 
-    Each batch publishes a new version holding the running ``(hits, total,
-    estimate)``; the result is the latest version.
+    Without any point, both are 0 and the estimate is null.
     """
     points = read_point_stream(spark, source_dir, files_per_batch).dropDuplicates(["point_id"])
-    totals = _totals(points)
-
-    history = SnapshotTable(spark, table_dir)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        history.commit(batch.select("hits", "total", _estimate().alias("estimate")), batch_id)
+    parts = sum_batches(points, _totals, table_dir, checkpoint_dir, "hits BIGINT, total BIGINT")
+    return parts.agg(_summed("hits"), _summed("total")).withColumn("estimate", _estimate())
 
-    _run(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir)
-    return history.latest()
 
-
-def stream_daily_hit_ratio(spark: SparkSession, source_dir: str, table_dir: str,
-                           checkpoint_dir: str,
+def stream_daily_hit_ratio(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Per-UTC-day pi estimates over distinct points, however late they arrive.
-
-    There is no watermark, so no late point is dropped.  The state holds one key
-    per point and one small row per day; every batch publishes all days anew.
-    """
+    """Pi estimates per UTC day over distinct points, however late they arrive."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("drawn_at") / SECONDS_PER_DAY).cast("int")).alias("day")
     points = read_point_stream(spark, source_dir, files_per_batch).dropDuplicates(["point_id"])
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("drawn_at") / SECONDS_PER_DAY).cast("int"))
-    daily = _totals(points, day.alias("day"))
-    table = SnapshotTable(spark, table_dir)
-
-    _run(daily.writeStream.outputMode("complete").foreachBatch(table.commit), checkpoint_dir)
-    return table.latest().select("day", "hits", "total", _estimate().alias("estimate"))
+    parts = sum_batches(points, lambda batch: _totals(batch, day), table_dir, checkpoint_dir, "day DATE, hits BIGINT, total BIGINT")
+    return parts.groupBy("day").agg(_summed("hits"), _summed("total")).withColumn("estimate", _estimate())

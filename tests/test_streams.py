@@ -10,8 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from linkrank.sources.tables import ROUTE_LEGS, SAMPLE_POINTS, WIKI_DUMP
 from linkrank.streaming import dump_stream, leg_stream, point_stream
+from linkrank.streaming.parts import add_part, read_parts
 
 T0 = dt.datetime(2024, 3, 1)
 
@@ -128,42 +131,37 @@ def test_daily_ratio_counts_points_arriving_out_of_order(spark, tmp_path):
     assert rows == {"2024-03-01": (1, 2), "2024-03-07": (1, 1)}
 
 
-def test_a_replayed_version_is_read_once_and_nothing_is_deleted(spark, tmp_path):
-    from linkrank.streaming.snapshots import BatchLog, SnapshotTable
-
-    table = SnapshotTable(spark, str(tmp_path / "snap"))
-    table.commit(spark.createDataFrame([(1,)], "n INT"), 0)
-    table.commit(spark.createDataFrame([(2,)], "n INT"), 1)
-    table.commit(spark.createDataFrame([(2,)], "n INT"), 1)  # the replay of batch 1
-    assert table.versions() == [0, 1]
-    assert [r.n for r in table.latest().collect()] == [2]
-    assert [r.n for r in table.latest(before=1).collect()] == [1]
-    assert len(os.listdir(tmp_path / "snap")) == 3
-
-    log = BatchLog(spark, str(tmp_path / "log"))
-    log.append(spark.createDataFrame([(1,)], "n INT"), 0)
-    log.append(spark.createDataFrame([(2,)], "n INT"), 1)
-    log.append(spark.createDataFrame([(2,)], "n INT"), 1)
-    assert sorted(r.n for r in log.read("n INT").collect()) == [1, 2]
-    assert [r.n for r in log.read("n INT", upto=0).collect()] == [1]
-
-
-def test_bucketed_table_rewrites_only_touched_buckets_and_publishes_empty_ones(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from linkrank.streaming.snapshots import BucketedTable
-
-    table = BucketedTable(spark, str(tmp_path / "b"), "k STRING, n INT", buckets=4)
-    first = spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k STRING, n INT")
-    table.commit(first, 0, "k", table.touched(first, "k"))
-    victim = table.bucket_of(F.lit("k7"))
-    bucket = spark.range(1).select(victim).first()[0]
-    survivors = table.read(buckets={bucket}).where(F.col("k") != "k7")
-    table.commit(survivors, 1, "k", {bucket})
-    rows = {r.k: r.n for r in table.read().collect()}
-    assert "k7" not in rows and len(rows) == 39
-    assert {r.k for r in table.read(before=1).collect()} == {f"k{i}" for i in range(40)}
-    empty = spark.createDataFrame([], "k STRING, n INT")
-    table.commit(empty, 2, "k", {bucket})
-    left = {r.k for r in table.read().collect()}
-    assert left and all(spark.range(1).select(table.bucket_of(F.lit(k))).first()[0] != bucket for k in left)
+def test_a_replayed_batch_counts_once_and_nothing_is_deleted(spark, tmp_path):
+    table, rows = str(tmp_path / "parts"), spark.createDataFrame([("a", 2), ("b", 2)], "k STRING, n INT")
+    assert read_parts(spark, table, "k STRING, n INT").collect() == []
+    add_part(rows, table, 0)
+    add_part(rows, table, 1)
+    files = {f for _, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+    add_part(rows, table, 1)  # the replay of batch 1
+    assert sorted(map(tuple, read_parts(spark, table, "k STRING, n INT").collect())) == [("a", 2, 0), ("a", 2, 1), ("b", 2, 0), ("b", 2, 1)]
+    assert files < {f for _, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+
+
+def test_many_batches_equal_one(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for i in range(3):
+        _land(spark, [_dump_row(i, "A", f"[[B]] [[C{i}]]"), _dump_row(10 + i, f"P{i}", "[[A]] [[B]]")], WIKI_DUMP, landing, f"f{i}")
+    for job in (dump_stream.stream_link_state_upsert, dump_stream.stream_red_link_counts, dump_stream.incremental_rank_refresh):
+        found = [sorted(map(str, job(spark, landing, str(tmp_path / f"{job.__name__}{n}"), str(tmp_path / f"ckpt-{job.__name__}{n}"),
+                                     files_per_batch=n).collect())) for n in (1, 64)]
+        assert found[0] == found[1] and found[0]
+
+
+@pytest.mark.parametrize("job", [dump_stream.stream_dump_to_edges, dump_stream.stream_link_state_upsert, dump_stream.stream_red_link_counts,
+                                 dump_stream.incremental_rank_refresh, leg_stream.stream_leg_dedup, leg_stream.stream_hourly_departures,
+                                 point_stream.stream_daily_hit_ratio])
+def test_an_empty_landing_folder_gives_an_empty_table(spark, tmp_path, job):
+    landing, table, ckpt = _dirs(tmp_path)
+    os.makedirs(landing)
+    assert job(spark, landing, table, ckpt).collect() == []
+
+
+def test_no_points_give_no_estimate(spark, tmp_path):
+    landing, table, ckpt = _dirs(tmp_path)
+    os.makedirs(landing)
+    assert [tuple(r) for r in point_stream.stream_point_hit_ratio(spark, landing, table, ckpt).collect()] == [(0, 0, None)]
