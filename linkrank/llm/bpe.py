@@ -222,6 +222,10 @@ class PieceCache[Encoded]:
         for pieces, own in zip(texts, found, strict=True):
             yield [latest[p] if v is None else v for p, v in zip(pieces, own, strict=True)]
 
+    def forget(self) -> None:
+        """Free the table, for the operators whose tasks the same worker runs next."""
+        self.known = {}
+
 
 @lru_cache(maxsize=1)
 def trie_cache(tokenizer_json: str) -> PieceCache[tuple[bytes, bytes]]:

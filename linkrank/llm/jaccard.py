@@ -37,7 +37,9 @@ from linkrank.session import shuffle_partitions
 
 PERCENT = 75
 #: Shingles counted together by one task.
-SHINGLES_PER_PART = 2_000_000
+SHINGLES_PER_PART = 1_000_000
+#: Characters whose shingles one task hashes at once.
+CHARS_AT_ONCE = 1_000_000
 #: Nodes of a block that are searched together.
 CHUNK = 256
 #: Cost of probing a long list relative to merging it.
@@ -54,7 +56,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in in_steps(batch["text"].tolist(), 2_000_000):
+            for part in in_steps(batch["text"].tolist(), CHARS_AT_ONCE):
                 shingles, sizes = shingle_sets(batch["text"].iloc[part].tolist())
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "n_shingles": sizes,
                                     "node": fingerprints(shingles, sizes)})
@@ -106,7 +108,7 @@ def _dealt_shingles(docs: DataFrame, parts: int) -> DataFrame:
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            for step in in_steps(batch["text"].tolist(), 2_000_000):
+            for step in in_steps(batch["text"].tolist(), CHARS_AT_ONCE):
                 shingles, sizes = shingle_sets(batch["text"].iloc[step].tolist())
                 nodes = fingerprints(shingles, sizes)
                 new = np.zeros(len(nodes), dtype=bool)

@@ -48,6 +48,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY
                         piece = ids[at:at + 4 * capacity]
                         rows.append((doc_id, i, at // 4, len(piece) // 4, zlib.crc32(piece)))
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        cache.forget()
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
 
