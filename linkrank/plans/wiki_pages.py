@@ -6,16 +6,22 @@ returns a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions import wikitext as W
 from linkrank.functions.ranking import tie_key
 from linkrank.operators.chains import follow_pointers, with_positions
+from linkrank.operators.rank import pagerank
 from linkrank.operators.wiki import explode_entries
 from linkrank.plans.wiki import DumpGraph, filter_article_links, read_dump
 from linkrank.session import cut_lineage
 
+#: Days on which the link graph is looked at.
+HISTORY_DATES = ("2024-03-08", "2024-03-15", "2024-03-22", "2024-03-29", "2024-04-05")
+
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
@@ -61,6 +67,38 @@ def page_link_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return explode_entries(compared, changes, "entry", "page", "record_id").select("page", "record_id", "entry.*")
 
 
+def links_as_of(dump: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """``(as_of, page, targets)``: the links of every page as they stood at the start of each date.
+
+    In force is a page's latest version from before the date; versions without a
+    time stamp are older than all others.  Each task keeps one version per page
+    and date, so a page that is dumped again on every edit stays cheap.
+    """
+    stamp = F.col("stamp")
+    seen = F.filter(F.array(*map(F.lit, dates)), lambda date: stamp.isNull() | (stamp < F.concat(date, F.lit("T00:00:00Z"))))
+    versions = dump.where(W.is_usable_block("record")).select(
+        "record_id", _page_name().alias("page"), W.first_timestamp("record").alias("stamp"), W.link_targets(W.block_body("record")).alias("targets"))
+    latest = F.max(F.struct("stamp", "record_id", "targets"))["targets"]
+    return versions.select("*", F.explode(seen).alias("as_of")).groupBy("as_of", "page").agg(latest.alias("targets"))
+
+
+def page_rank_history(spark: SparkSession, base_dir: str, dates: Sequence[str] = HISTORY_DATES) -> DataFrame:
+    """Rank of every page in the link graph as it stood at the start of each date.
+
+    The graphs of all dates are ranked together as one graph whose names begin
+    with the date, so no link leads from one date to another.
+    """
+    def dated(name: str) -> Column:
+        return F.concat("as_of", F.lit("/"), name)
+
+    linked = cut_lineage(links_as_of(read_dump(spark, base_dir), dates).where(F.size("targets") > 0))
+    ranks = linked.select(dated("page").alias("page"), F.lit(1.0).alias("rank"), F.size("targets").cast("long").alias("out_degree"))
+    links = explode_entries(linked, F.col("targets"), "target", "as_of", "page").select(
+        dated("page").alias("src"), dated("target").alias("dst"))
+    return pagerank(ranks, links).select(F.substring_index("page", "/", 1).cast("date").alias("as_of"),
+                                         F.expr("substr(page, 12)").alias("page"), "rank")
+
+
 def resolve_redirects(spark: SparkSession, base_dir: str) -> DataFrame:
     """The page each redirect finally leads to: ``ok``, or ``missing`` from the dump, or a ``loop``.
 

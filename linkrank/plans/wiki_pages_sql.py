@@ -33,6 +33,19 @@ UNION ALL
 SELECT v.page, v.record_id, b.target, 'removed' FROM held b JOIN numbered v ON v.page = b.page AND v.n = b.n + 1
 WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.record_id = v.record_id AND h.target = b.target)""")
 
+_HISTORY_CTES, _HISTORY = rank_steps_ctes("dated", "dated_start", "dated_pages", "dated_edges", 10)
+
+PAGE_RANK_HISTORY_SQL = with_ctes(LINK_CTES + [VERSIONS_CTE, """in_force AS MATERIALIZED (
+  SELECT as_of, page, record_id FROM versions
+  JOIN (VALUES ('2024-03-08'), ('2024-03-15'), ('2024-03-22'), ('2024-03-29'), ('2024-04-05')) d(as_of)
+    ON stamp IS NULL OR stamp < as_of || 'T00:00:00Z'
+  QUALIFY row_number() OVER (PARTITION BY as_of, page ORDER BY stamp DESC NULLS LAST, record_id DESC) = 1
+)""", """dated_edges AS MATERIALIZED (
+  SELECT as_of || ' ' || f.page AS src, as_of || ' ' || e.dst AS dst FROM in_force f JOIN edges e USING (record_id)
+)""", "dated_pages AS MATERIALIZED (SELECT src AS page, count(*) AS out_degree FROM dated_edges GROUP BY src)",
+    "dated_start AS MATERIALIZED (SELECT page, 1.0::DOUBLE AS rank FROM dated_pages)"] + _HISTORY_CTES,
+    f"SELECT CAST(left(page, 10) AS DATE) AS as_of, substr(page, 12) AS page, rank FROM {_HISTORY}")
+
 RESOLVE_REDIRECTS_SQL = with_ctes([PAGES_CTE, VERSIONS_CTE, r"""newest AS MATERIALIZED (
   SELECT page, regexp_replace(regexp_extract(text, '^\s*#(?i:redirect)\s*\[\[([^\]|#]+)[\]|#]', 1), '\s', '_', 'g') AS target
   FROM versions

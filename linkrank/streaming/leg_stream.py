@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.sources.tables import ROUTE_LEGS
 from linkrank.streaming import FILES_PER_BATCH
 from linkrank.streaming.parts import run, sum_batches
 
+SILENCE_HOURS = 12
+DEPARTURES_SCHEMA = "airport_id BIGINT, span BIGINT, first TIMESTAMP, last TIMESTAMP"
 HOURLY_SCHEMA = "window_start TIMESTAMP, origin_id BIGINT, legs BIGINT"
 
 
@@ -46,3 +48,29 @@ def stream_hourly_departures(spark: SparkSession, source_dir: str, table_dir: st
     legs = read_leg_stream(spark, source_dir, files_per_batch).dropDuplicates(["leg_id"])
     counts = sum_batches(legs, hourly, table_dir, checkpoint_dir, HOURLY_SCHEMA)
     return counts.groupBy("window_start", "origin_id").agg(F.sum("legs").alias("legs"))
+
+
+def stream_silent_airports(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, hours: int = SILENCE_HOURS,
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """``(airport_id, silent_from, silent_until)``: every stretch of more than ``hours`` without a departure, once.
+
+    A silence that still lasts when the latest leg of all departs has no end yet.
+    Each batch adds, per airport and span of ``hours``, the first and the last
+    departure.  No silence fits into a span, so these are all that matters, and a
+    hub is a few rows a day.  Repeated legs change nothing, and a leg that is
+    reported late splits or ends a silence as one in time would.
+    """
+    seconds = 3600 * hours
+    span = F.floor(F.unix_seconds("departed_at") / seconds)
+
+    def ends(departures: DataFrame) -> DataFrame:
+        return departures.groupBy("airport_id", "span").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+    legs = read_leg_stream(spark, source_dir, files_per_batch).select(
+        F.col("origin_id").alias("airport_id"), span.alias("span"), F.col("departed_at").alias("first"), F.col("departed_at").alias("last"))
+    spans = ends(sum_batches(legs, ends, table_dir, checkpoint_dir, DEPARTURES_SCHEMA))
+    latest = spans.agg(F.max("last").alias("latest"))
+    until = F.lead("first").over(Window.partitionBy("airport_id").orderBy("span"))
+    gaps = spans.select("airport_id", F.col("last").alias("silent_from"), until.alias("silent_until")).crossJoin(F.broadcast(latest))
+    return gaps.where(F.coalesce("silent_until", "latest") > F.col("silent_from") + F.make_dt_interval(hours=F.lit(hours))).select(
+        "airport_id", "silent_from", "silent_until")

@@ -14,6 +14,7 @@ from tests.frames import assert_same_rows, duckdb_rows
 JOBS = {
     "link_label_targets": (wiki_pages.link_label_targets, wiki_pages_sql.LINK_LABEL_TARGETS_SQL),
     "page_link_changes": (wiki_pages.page_link_changes, wiki_pages_sql.PAGE_LINK_CHANGES_SQL),
+    "page_rank_history": (wiki_pages.page_rank_history, wiki_pages_sql.PAGE_RANK_HISTORY_SQL),
     "resolve_redirects": (wiki_pages.resolve_redirects, wiki_pages_sql.RESOLVE_REDIRECTS_SQL),
     "ranked_search_index": (wiki_pages.ranked_search_index, wiki_pages_sql.RANKED_SEARCH_INDEX_SQL),
     "rank_by_namespace_share": (wiki.rank_by_namespace_share, wiki_pages_sql.RANK_BY_NAMESPACE_SHARE_SQL),
@@ -66,6 +67,16 @@ def test_changes_compare_each_version_with_the_one_before(spark, out_dir):
                     ("Q", 3, "Aa", "added")}
 
 
+def test_links_are_those_of_the_last_version_before_a_date(spark, out_dir):
+    base = _dump(spark, out_dir, [
+        ("P", None, "[[Old]]"), ("P", "2024-03-07T23:59:59Z", "[[Aa]] [[Aa]]"), ("P", "2024-03-08T00:00:00Z", ""), ("Q", "2024-04-01", "[[P1]]"),
+    ])
+    found = {(r.as_of, r.page): r.targets for r in wiki_pages.links_as_of(
+        wiki.read_dump(spark, base), ["2024-01-01", "2024-03-08", "2024-03-09", "2024-05-01"]).collect()}
+    assert found == {("2024-01-01", "P"): ["Old"], ("2024-03-08", "P"): ["Aa", "Aa"], ("2024-03-09", "P"): [], ("2024-05-01", "P"): [],
+                     ("2024-05-01", "Q"): ["P1"]}
+
+
 def test_labels_are_what_a_reader_sees(spark, out_dir):
     base = _dump(spark, out_dir, [("P", "1", "[[A_b|the c]] [[A b#d]] [[Xy| ]] [[Zz|the_c]] [[A b|the c]]")])
     rows = {(r.label, r.target): (r.links, round(r.share, 3)) for r in wiki_pages.link_label_targets(spark, base).collect()}

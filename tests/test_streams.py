@@ -108,6 +108,22 @@ def test_hourly_departures_count_legs_reported_days_late(spark, tmp_path):
     assert counts == {(T0, 10): 2, (T0 + dt.timedelta(hours=300), 10): 1}
 
 
+def test_late_legs_split_and_end_silences(spark, tmp_path):
+    landing, table, ckpt = _dirs(tmp_path)
+    _land(spark, [_leg(1, 10, 0), _leg(2, 10, 30), _leg(3, 10, 42), _leg(4, 11, 5), _leg(5, 12, 100)], ROUTE_LEGS, landing, "one")
+
+    def silences():
+        hour = dt.timedelta(hours=1)
+        return sorted((r.airport_id, (r.silent_from - T0) / hour, r.silent_until and (r.silent_until - T0) / hour)
+                      for r in leg_stream.stream_silent_airports(spark, landing, table, ckpt).collect())
+
+    # Exactly 12 hours, from 30 to 42, are no silence.
+    assert silences() == [(10, 0, 30), (10, 42, None), (11, 5, None)]
+    _land(spark, [_leg(6, 10, 10.5, reported_days=13), _leg(7, 11, 95, reported_days=9), _leg(1, 10, 0)], ROUTE_LEGS, landing, "two")
+    assert silences() == [(10, 10.5, 30), (10, 42, None), (11, 5, 95)]
+    assert silences() == [(10, 10.5, 30), (10, 42, None), (11, 5, 95)]
+
+
 def _point(pid, x, y, hours=0):
     return (pid, 1, T0 + dt.timedelta(hours=hours), x, y)
 
@@ -154,7 +170,7 @@ def test_many_batches_equal_one(spark, tmp_path):
 
 @pytest.mark.parametrize("job", [dump_stream.stream_dump_to_edges, dump_stream.stream_link_state_upsert, dump_stream.stream_red_link_counts,
                                  dump_stream.incremental_rank_refresh, leg_stream.stream_leg_dedup, leg_stream.stream_hourly_departures,
-                                 point_stream.stream_daily_hit_ratio])
+                                 leg_stream.stream_silent_airports, point_stream.stream_daily_hit_ratio])
 def test_an_empty_landing_folder_gives_an_empty_table(spark, tmp_path, job):
     landing, table, ckpt = _dirs(tmp_path)
     os.makedirs(landing)
