@@ -27,7 +27,9 @@ from linkrank.llm.whitening import whitened_vectors
 
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality measures and verdict of every document, with certified cutoffs."""
-    return quality_verdicts(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+    verdicts = quality_verdicts(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select(*first, *[c for c in verdicts.columns if c not in first])
 
 
 def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,6 +49,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     least ``min_bytes`` bytes, the one with the smallest id is a ``response``
     and the others are ``revisit`` records that refer to it.
     """
+    pages = pages.select("page_id", "url", "html")
     seen = keep(revisits(pages, min_bytes).distinct(), "revisits").withColumnRenamed("page_id", "again")
     payload = F.coalesce("html", F.lit(""))
     full = F.col("first").isNull()
