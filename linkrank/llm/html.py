@@ -45,6 +45,8 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 #: Start tags that end an open element of these names.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
+#: Elements that leave an open head open; any other start tag ends it.
+HEAD_TAGS = {"base", "link", "meta"}
 #: Elements that an implied end tag does not reach out of.
 SCOPES = set("ul ol dl table article section main div body html".split())
 CONTAINERS = {"article", "main"}
@@ -160,6 +162,8 @@ def page_blocks(html: str) -> list[Block]:
             if tag not in INLINE:
                 current = None
             continue
+        if stack and stack[-1].tag == "head" and tag not in HEAD_TAGS:
+            close(len(stack) - 1)
         if tag == "br":
             add(" ")
         if tag not in INLINE:

@@ -43,6 +43,11 @@ def test_names_do_not_remove_the_article(page):
     assert main_text(page) == EXPECTED
 
 
+@pytest.mark.parametrize("body", [f"<body><article>{ARTICLE}</article></body>", f"<article>{ARTICLE}</article>"])
+def test_a_head_without_end_tag_ends_where_the_body_begins(body):
+    assert main_text(f"<html><head><meta charset=utf-8><title>Site</title><link rel=icon href=x>{body}</html>") == EXPECTED
+
+
 def test_words_in_other_attributes_hide_nothing():
     page = "<article><p title='The hidden valley'>See <a href='/hidden-gems' data-hidden=1>these gems</a>, <span class=ad>buy</span>now.</p></article>"
     assert main_text(page) == "See these gems, now."
