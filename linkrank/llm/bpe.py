@@ -63,6 +63,11 @@ def plain_words(piece: bytes) -> list[str] | None:
     return None
 
 
+def latin_byte_signs(rules: Tokenizer) -> dict[int, str]:
+    """How the vocabulary writes the bytes of each Latin-1 letter; it writes ASCII signs as they are."""
+    return {ord(c): rules.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LATIN_LETTERS}
+
+
 class TrieEncoder:
     """Encodes words by a depth-first walk over their prefix trie."""
 
@@ -77,7 +82,7 @@ class TrieEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.rules = Tokenizer.from_str(tokenizer_json)
-        self.byte_signs = {ord(c): self.rules.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in LATIN_LETTERS}
+        self.byte_signs = latin_byte_signs(self.rules)
         self.packed = {t: struct.pack("<I", i) for t, i in (self.vocab | self.special).items()}
         self._beside: dict[tuple[str, str], bool] = {}
 
@@ -170,22 +175,29 @@ def library_pieces(tokenizer_json: str) -> Callable[[list[bytes]], dict[bytes, b
     """The same ids from the tokenizers library itself, without decoded forms.
 
     Distinct plain words are encoded many at a time; a token with the
-    end-of-word mark ends each.
+    end-of-word mark ends each.  They are in lower case and split already, so a
+    tokenizer with the same merges but without these two steps encodes them.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    end = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
+    spec = json.loads(tokenizer_json)
+    end = spec["model"]["end_of_word_suffix"]
+    only_merges = Tokenizer.from_str(json.dumps(
+        {**spec, "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": [],
+         "post_processor": None, "truncation": None, "padding": None}))
+    byte_signs = latin_byte_signs(tokenizer)
     ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(end)]] = True
 
-    def ids(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def ids(rules: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in rules.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_words(found: list[str]) -> Iterator[tuple[str, bytes]]:
         for start in range(0, len(found), WORDS_AT_ONCE):
             group = found[start:start + WORDS_AT_ONCE]
-            together = ids([" ".join(group)])[0]
+            signs = [word if word.isascii() else word.translate(byte_signs) for word in group]
+            together = ids(only_merges, [" ".join(signs)])[0]
             stops = (4 * (np.flatnonzero(ends_word[together]) + 1)).tolist()
             raw = together.tobytes()
             yield from zip(group, [raw[a:b] for a, b in pairwise([0, *stops])], strict=True)
@@ -195,8 +207,9 @@ def library_pieces(tokenizer_json: str) -> Callable[[list[bytes]], dict[bytes, b
         words_of = {piece: found for piece, found in zip(pieces, parts, strict=True) if found is not None}
         known = dict(encode_words(list(set(chain.from_iterable(words_of.values())))))
         other = [piece for piece, found in zip(pieces, parts, strict=True) if found is None]
-        out = {piece: b"".join(map(known.__getitem__, found)) for piece, found in words_of.items()}
-        return out | {piece: own.tobytes() for piece, own in zip(other, ids([p.decode() for p in other]), strict=True)}
+        out = {piece: known[found[0]] if len(found) == 1 else b"".join([known[w] for w in found])
+               for piece, found in words_of.items()}
+        return out | {piece: own.tobytes() for piece, own in zip(other, ids(tokenizer, [p.decode() for p in other]), strict=True)}
 
     return encode
 
