@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.llm import html as pages_module
 from linkrank.llm.html import extract_main_text, main_text
 from linkrank.llm.langid import document_languages, fit, page_languages
 from linkrank.llm.neardup import near_duplicate_vectors
@@ -48,6 +49,38 @@ def test_a_head_without_end_tag_ends_where_the_body_begins(body):
     assert main_text(f"<html><head><meta charset=utf-8><title>Site</title><link rel=icon href=x>{body}</html>") == EXPECTED
 
 
+LINKS = "<ul><li><a href=1>Home</a></li><li><a href=2>All the news</a></li></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><article>{LINKS}{ARTICLE}</article></body>",
+    f"<body><article>{ARTICLE}<h2>More to read</h2>{LINKS}</article></body>",
+    f"<body><div>{LINKS}{ARTICLE}</div><div><div><p>I like it.</p></div><div><p>Me too.</p></div></div></body>",
+    f"<body><article>{ARTICLE}<div class=reply><p>{'I, too, like it. ' * 5}</p></div></article></body>",
+])
+def test_link_lists_and_comments_need_no_helpful_names(page):
+    assert main_text(page) == EXPECTED
+
+
+def test_the_ratios_of_tag_paths_decide(monkeypatch):
+    page = f"<body><article>{LINKS}{ARTICLE}</article></body>"
+    monkeypatch.setattr(pages_module, "path_ratios", lambda elements, blocks: (np.ones(len(blocks)), np.ones(len(blocks))))
+    assert main_text(page) == f"Home\nAll the news\n{EXPECTED}"
+
+
+def test_headings_and_lists_of_the_article_stay():
+    page = f"""<article><h1><a href=/self>Title</a></h1><div><a href=/me>Author</a></div><p>{STORY[0]}</p>
+        <h2>List</h2><h3>Part</h3><ul><li>Milk</li><li>Eggs from <a href=x>here</a></li></ul><h2>See also</h2><h3>Here</h3>{LINKS}</article>"""
+    assert main_text(page) == "\n".join(["Title", STORY[0], "List", "Part", "Milk", "Eggs from here"])
+    assert main_text("<article><h1>Title</h1></article>") == "Title"
+    assert main_text("<article><p><a href=1>All of it is a link.</a></p></article>") == "All of it is a link."
+
+
+@pytest.mark.parametrize("tag", ["<b>", "<div>", "<div class=ad>", "<ul><li>"])
+def test_deeply_nested_pages_are_read(tag):
+    assert main_text(f"<body>{tag * 20_000}some text, here") == "some text, here"
+
+
 def test_words_in_other_attributes_hide_nothing():
     page = "<article><p title='The hidden valley'>See <a href='/hidden-gems' data-hidden=1>these gems</a>, <span class=ad>buy</span>now.</p></article>"
     assert main_text(page) == "See these gems, now."
