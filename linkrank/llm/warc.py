@@ -20,6 +20,8 @@ from linkrank.llm.storage import keep
 from linkrank.session import fresh_dir
 
 VERSION = "WARC/1.1\r\n"
+#: The line that starts every record of an older archive; as long as ``VERSION``.
+OLD_VERSION = "WARC/1.0\r\n"
 BLANK = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8"
 
@@ -106,15 +108,17 @@ def _verify_file(pieces: pd.DataFrame) -> pd.DataFrame:
                                                              zip(owner[odd], within[odd], strict=True)], dtype="Int64")})
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, version: str = VERSION) -> DataFrame:
     """``header`` and ``payload`` (both text) of every record in the archives below ``path``.
 
+    All files must have the same ``version``, ``VERSION`` or ``OLD_VERSION``.
+
     Each file is read from its start until its chain of records ends; what
     follows a damaged record is left out.  Only offsets are gathered per file,
     and only payloads that hold a version line themselves are put together
     from several pieces.
     """
-    pieces = spark.read.option("lineSep", VERSION).text(path).select(
+    pieces = spark.read.option("lineSep", version).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), "value")
     head = F.substring_index("value", BLANK, 1)
     length = F.regexp_extract(head, r"(?im)^Content-Length:[ \t]*(\d{1,18})[ \t]*\r?$", 1).try_cast("long")
@@ -131,7 +135,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
              .select("value"))
     parts = F.array_sort(F.collect_list(F.struct("at", "value")))
     joined = (pieces.join(odd.where("record is not null"), same).groupBy("file", "record")
-              .agg(F.array_join(F.transform(parts, lambda p: p["value"]), VERSION).alias("value")).select("value"))
+              .agg(F.array_join(F.transform(parts, lambda p: p["value"]), version).alias("value")).select("value"))
     records = whole.unionByName(joined)
     block = F.expr(f"substring(value, length(substring_index(value, '{_sql(BLANK)}', 1)) + {len(BLANK) + 1})")
     body = F.expr(f"substring(block, length(substring_index(block, '{_sql(BLANK)}', 1)) + {len(BLANK) + 1})")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from linkrank.llm import html as pages_module
 from linkrank.llm.html import extract_main_text, main_text
 from linkrank.llm.langid import document_languages, fit, page_languages
 from linkrank.llm.neardup import near_duplicate_vectors
-from linkrank.llm.warc import VERSION, archive_summary, read_archives, reachable, write_archives
+from linkrank.llm.warc import OLD_VERSION, VERSION, archive_summary, read_archives, reachable, write_archives
 from tests.llm.frames import documents
 
 STORY = ["A first paragraph, with some text in it; and more.", "The second one is longer, as it says a lot. Really, it does!"]
@@ -136,6 +137,15 @@ def test_archives_survive_record_starts_inside_pages(spark, out_dir):
     assert payloads == sorted(h or "" for h in html.values())
 
 
+def test_older_archives_are_read(spark, out_dir):
+    bodies = ["first", f"second {OLD_VERSION}within", f"third {VERSION}"]
+    blocks = [f"HTTP/1.1 200 OK\r\n\r\n{body}" for body in bodies]
+    records = [f"{OLD_VERSION}WARC-Type: response\r\nContent-Length: {len(b)}\r\n\r\n{b}\r\n\r\n" for b in blocks]
+    Path(out_dir, "old.warc").write_bytes("".join(records).encode())
+    found = read_archives(spark, f"{out_dir}/old.warc", OLD_VERSION)
+    assert sorted(r["payload"] for r in found.collect()) == bodies
+
+
 def test_chains_skip_candidates_inside_records():
     offsets = np.array([0, 50, 100, 130, 200])
     assert reachable(offsets, np.array([100, 60, 200, 200, 300])).tolist() == [True, False, True, False, True]
