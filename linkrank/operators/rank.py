@@ -50,6 +50,8 @@ MIN_CHUNK = 10_000
 # Cutting lineage every two steps keeps adaptive re-planning cheap (the plan
 # stays shallow) and bounds the work redone after an executor loss.
 DEFAULT_CHECKPOINT_EVERY = 2
+# Steps between two leaps of a ranking that runs until it is stable.
+LEAP_EVERY = 6
 
 
 # ---------------------------------------------------------------------------
@@ -280,24 +282,40 @@ def pagerank_until_stable(ranks: DataFrame, links: DataFrame, tolerance: float =
 
     Each step's result carries the previous rank, so the change test is one
     distributed ``max(abs(rank - previous))`` over the cached step; only that
-    number reaches the driver.  Lineage is cut every ``checkpoint_every`` steps.
+    number and the total change reach the driver.  Lineage is cut every
+    ``checkpoint_every`` steps.
+
+    After a few steps all changes shrink by nearly the same factor ``f`` per step,
+    so what is left of them adds up to ``f / (1 - f)`` times the last one.  Every
+    ``LEAP_EVERY`` steps the ranks leap ahead by that much.  The steps after it
+    correct them, so a leap changes how many steps are needed, not where they end.
+    If changes have not shrunk from one leap to the next, there are no more leaps.
     """
     graph = RankGraph.build(ranks, links, damping)
     current = graph.ranks
     cached = []
     steps = 0
+    total = at_leap = math.inf
     try:
         while steps < max_steps:
             nxt = graph.step(current, keep_previous=True)
             steps += 1
             nxt = cut_lineage(nxt) if steps % checkpoint_every == 0 else nxt.persist()
-            delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("previous")))).first()[0]
+            change = F.col("rank") - F.col("previous")
+            delta, moved = nxt.agg(F.max(F.abs(change)), F.sum(F.abs(change))).first()
             for old in cached:
                 old.unpersist()
             cached = [nxt]
             current = nxt.drop("previous")
             if delta is None or delta <= tolerance:
                 break
+            factor, total = moved / total, moved
+            if steps % LEAP_EVERY == 0 and steps < max_steps and delta < at_leap:
+                at_leap = delta
+                if factor < damping:
+                    current = nxt.select("page", (F.col("rank") + factor / (1 - factor) * change).alias("rank"), "out_degree")
+            elif steps % LEAP_EVERY == 0:
+                at_leap = 0.0
         result = cut_lineage(current)
     finally:
         for old in cached:

@@ -164,3 +164,19 @@ def test_counted_links_allow_out_degrees_beyond_32_bits(spark):
     found = {r["page"]: r["rank"] for r in R.pagerank(ranks, links, steps=1).collect()}
     assert found["a"] == pytest.approx(1.0)
     assert found["b"] == pytest.approx(0.15 + 0.85 * (many - 1) / many)
+
+
+def test_stable_ranks_are_reached_in_few_steps(spark):
+    # Every page has out-links and none is red, so plain steps shrink changes by 0.85 only: about 140 steps.
+    rng = random.Random(4)
+    links = [(u, rng.randrange(40)) for u in range(40) for _ in range(12)]
+    ranks = spark.range(40).selectExpr("id AS page", "1.0D + (id % 3) AS rank", "12L AS out_degree")
+    found, steps = R.pagerank_until_stable(ranks, spark.createDataFrame(links, "src long, dst long"))
+    exact = dict.fromkeys(range(40), 1.0)
+    for _ in range(250):
+        new = dict.fromkeys(range(40), 0.15)
+        for u, v in links:
+            new[v] += 0.85 * exact[u] / 12
+        exact = new
+    assert steps <= 50
+    assert all(math.isclose(r["rank"], exact[r.page], rel_tol=1e-8) for r in found.collect())
