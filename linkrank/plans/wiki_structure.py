@@ -65,6 +65,6 @@ def personal_page_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
             F.col("a").alias("src"), F.col("b").alias("dst"), (F.col("n") / F.col("out_degree")).alias("weight")))
     finally:
         graph.close()
-    ranks = personal_ranks(nodes, links, RANK_TOLERANCE).where(F.col("rank") >= LEAST_RANK)
+    ranks = personal_ranks(nodes, links, RANK_TOLERANCE, least=LEAST_RANK)
     starts = nodes.join(leaders, "page", "left_semi").select(F.col("node").alias("start"), F.col("page").alias("leader"))
     return ranks.join(starts, "start").join(nodes, "node").select("leader", "page", "rank")

@@ -45,6 +45,25 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, folder: str) -> tuple:
+    """The Hadoop file system that holds ``folder``, and its path there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def make_dir(spark: SparkSession, folder: str) -> str:
+    """Create ``folder``, so that it can be read before anything is written to it."""
+    files, path = _file_system(spark, folder)
+    files.mkdirs(path)
+    return folder
+
+
+def delete_dir(spark: SparkSession, made: str) -> None:
+    """Delete a folder that the calling job got from :func:`fresh_dir` and no longer reads."""
+    files, path = _file_system(spark, made)
+    files.delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint and return the truncated frame.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -10,10 +11,12 @@ from itertools import combinations
 import pytest
 
 from linkrank.operators import density as D
+from linkrank.operators import personal
 from linkrank.operators import reach as RE
 from linkrank.operators.personal import personal_ranks
 from linkrank.operators.timetable import earliest_arrivals
 from linkrank.plans import routes, wiki, wiki_structure
+from linkrank.session import shared_dir
 from tests.conftest import table_dir
 
 
@@ -153,6 +156,20 @@ def test_personal_ranks_are_within_tolerance_of_full_iteration(spark):
             assert abs(found.get((start, v), 0.0004) - exact) <= 0.0004 + 1e-12
 
 
+def test_personal_ranks_keep_only_their_result_on_disk(spark, monkeypatch):
+    ring = spark.range(12).selectExpr("id AS src", "(id + 1) % 12 AS dst", "1.0D AS weight")
+    nodes = ring.selectExpr("src AS node")
+    folder = shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    whole = {(r.start, r.node): r["rank"] for r in personal_ranks(nodes, ring, 0.4).collect()}
+    assert len(set(os.listdir(folder)) - before) == 1
+    assert all(abs(rank - 0.15 * 0.85 ** ((v - s) % 12) / (1 - 0.85 ** 12)) <= 0.2 + 1e-12 for (s, v), rank in whole.items())
+    monkeypatch.setattr(personal, "GROUP_PAGES", 6)
+    in_groups = {(r.start, r.node): r["rank"] for r in personal_ranks(nodes, ring, 0.4, least=0.3).collect()}
+    assert in_groups == {pair: rank for pair, rank in whole.items() if rank >= 0.3}
+    assert personal_ranks(nodes.limit(0), ring, 0.4).collect() == []
+
+
 def test_personal_ranks_of_a_table_start_with_the_leader_itself(spark):
     base = table_dir("sf0.01")
     rows = wiki_structure.personal_page_ranks(spark, base).collect()
