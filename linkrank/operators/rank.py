@@ -256,6 +256,22 @@ def pagerank(ranks: DataFrame, links: DataFrame, steps: int = 10, damping: float
         graph.close()
 
 
+def pagerank_of_names(ranks: DataFrame, links: DataFrame, steps: int = 10, damping: float = DAMPING,
+                      checkpoint_every: int = DEFAULT_CHECKPOINT_EVERY) -> DataFrame:
+    """:func:`pagerank` for large graphs whose pages are names, each in one row of ``ranks``; returns ``(page, rank)``.
+
+    The pages are numbered first, so that the names are joined and shuffled once
+    before the steps and once after them, and every step handles numbers only.
+    """
+    numbered = cut_lineage(ranks.withColumn("number", F.monotonically_increasing_id()))
+    for end in ("src", "dst"):
+        # Links to names that are not pages drop out here; out_degree still counts them.
+        links = links.join(numbered.select(F.col("page").alias(end), F.col("number").alias(f"{end}_number")), end)
+    links = links.drop("src", "dst").withColumnsRenamed({"src_number": "src", "dst_number": "dst"})
+    ranked = pagerank(numbered.select(F.col("number").alias("page"), "rank", "out_degree"), links, steps, damping, checkpoint_every)
+    return numbered.select("page", "number").join(ranked.select(F.col("page").alias("number"), "rank"), "number").select("page", "rank")
+
+
 def state_ranks(state: DataFrame) -> DataFrame:
     """Narrow ``(page, rank, out_degree)`` rows of a state frame."""
     return state.select("page", "rank", F.size("links").cast("long").alias("out_degree"))

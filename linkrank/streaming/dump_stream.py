@@ -95,7 +95,7 @@ def incremental_rank_refresh(spark: SparkSession, source_dir: str, table_dir: st
         so_far = _total(read_parts(spark, links_dir, PAIR_SCHEMA).where(F.col("batch") <= batch_id)).persist()
         try:
             pages = so_far.groupBy(F.col("src").alias("page")).agg(F.lit(1.0).alias("rank"), F.sum("n").alias("out_degree"))
-            add_part(R.pagerank(pages, so_far, steps).select("page", "rank"), ranking_dir, batch_id)
+            add_part(R.pagerank_of_names(pages, so_far, steps), ranking_dir, batch_id)
         finally:
             so_far.unpersist()
         add_part(spark.range(1).select(F.lit(steps).alias("steps")), published_dir, batch_id)

@@ -12,6 +12,7 @@ import os
 
 import pytest
 
+from linkrank.operators import rank as R
 from linkrank.sources.tables import ROUTE_LEGS, SAMPLE_POINTS, WIKI_DUMP
 from linkrank.streaming import dump_stream, leg_stream, point_stream
 from linkrank.streaming.parts import add_part, read_parts
@@ -82,6 +83,18 @@ def test_ranking_refresh_publishes_the_ranking_of_all_blocks(spark, tmp_path):
     assert second.keys() == {"A", "B"} and abs(second["A"] - 1.0) < 1e-12
 
 
+def test_ranking_refresh_steps_over_numbers_and_returns_names(spark, tmp_path, monkeypatch):
+    landing, table, ckpt = _dirs(tmp_path)
+    _land(spark, [_dump_row(1, "A", "[[B]] [[B]] [[Red]]"), _dump_row(2, "B", "[[A]] [[B]]"), _dump_row(3, "C", "[[A]]")],
+          WIKI_DUMP, landing, "one")
+    moved, plain = [], R.pagerank
+    monkeypatch.setattr(R, "pagerank", lambda ranks, links, *rest: moved.append(
+        {t for _, t in ranks.select("page").dtypes + links.select("src", "dst").dtypes}) or plain(ranks, links, *rest))
+    found = {r.page: r.rank for r in dump_stream.incremental_rank_refresh(spark, landing, table, ckpt, steps=1).collect()}
+    assert moved == [{"bigint"}]
+    assert found == pytest.approx({"A": 0.15 + 0.85 * 1.5, "B": 0.15 + 0.85 * (2 / 3 + 0.5), "C": 0.15})
+
+
 def _leg(leg_id, origin, departed_hours, reported_days=0.0):
     departed = T0 + dt.timedelta(hours=departed_hours)
     return (leg_id, origin, 7, "QX", departed, departed + dt.timedelta(days=reported_days), 100)
