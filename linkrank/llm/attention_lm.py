@@ -1,15 +1,15 @@
-"""Scores texts with a small causal self-attention language model.
-
-The probability of a word has two factors.  A self-attention model over subword
-ids predicts the first subword of the next word from the words before it; the
-word's share among those with this first subword comes from corpus counts.  Only
-the commonest first subwords have a class of their own in the network.  All rare
-and unseen words together form one more class.
-
-Words are counted over all training texts.  The network is trained in numpy, in
-parallel: tasks train copies on their own windows of text, and the copies are
-averaged after each round.  They learn from every token of every training text,
-each in one round.
+"""Scores texts with small causal self-attention language models.
+
+The probability of a word has two factors.  One network predicts the class of the
+next word from the words before it.  The commonest first subwords have a class
+each; other first subwords share one, and so do all rare and unseen words.
+A second network then predicts every subword that the class leaves open, and
+where the word stops, out of the whole vocabulary (``linkrank.llm.speller``).
+
+Words are counted over all training texts.  The networks are trained in numpy, in
+parallel: tasks train copies on their own windows of text or their own words, and
+the copies are averaged after each round.  They learn from every token of every
+training text.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from linkrank.llm.bpe import in_steps, library_pieces
+from linkrank.llm.speller import Speller
 from linkrank.llm.storage import keep
 from linkrank.llm.words import lower_words
 
@@ -44,6 +46,17 @@ SCORED, CONTEXT = 16, 32
 WIDTH, KEY_WIDTH = 32, 8
 ROUNDS, BATCH, RATE = 3, 64, 0.01
 
+#: What a word starts as where its first subword is known; otherwise this is its class, OTHER or RARE.
+NAMED = 2
+#: Step sizes of the rounds in which words are learned.
+SPELLING_RATES = (0.01, 0.005, 0.002)
+#: Words come up at least this many times in all, so that few words are learned from often enough.
+LEAST_SPELLINGS = 200_000
+#: Words that one copy of the network learns from in all rounds.
+SPELLINGS_PER_COPY = 600_000
+#: Weights averaged at a time.
+WEIGHTS_AT_ONCE = 16_384
+
 SHAPES = {"query": (CLASSES + 2, KEY_WIDTH), "key": (CLASSES + 2, KEY_WIDTH), "value": (CLASSES + 2, WIDTH),
           "embedding": (CLASSES + 2, WIDTH), "distance": (CONTEXT,), "output": (WIDTH, CLASSES), "bias": (CLASSES,)}
 
@@ -178,35 +191,37 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` and ``c``: how often each token occurs in the whole texts."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` and ``c``: how often each token of the whole texts occurs in those to learn from."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(lower_words(text))
+            for held_out, text in zip(batch["held_out"], batch["text"], strict=True):
+                found = lower_words(text)
+                counts.update(dict.fromkeys(found, 0) if held_out else found)
                 if len(counts) > COUNTED_WORDS:
                     yield pd.DataFrame({"word": list(counts.keys()), "c": list(counts.values())})
                     counts = Counter()
-            counts[END] += len(batch)
+            counts[END] += int((~batch["held_out"]).sum())
         yield pd.DataFrame({"word": list(counts.keys()), "c": list(counts.values())})
 
-    return (texts.select("text").mapInPandas(count, "word binary, c long")
+    return (docs.select(is_held_out(F.col("doc_id")).alias("held_out"), "text").mapInPandas(count, "word binary, c long")
             .groupBy("word").agg(F.sum("c").alias("c")))
 
 
 class Lexicon:
-    """What tasks know of the common words: class, share within the class, and unigram score."""
+    """What tasks know of the common words: class, spelling score within the class, and unigram score."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray, subwords: list[bytes], rare_tokens: int,
                  unigram: Callable[[np.ndarray], np.ndarray]) -> None:
         first = np.array([int.from_bytes(s[:4], "little") for s in subwords], dtype=np.int64)
-        by_first = np.bincount(first, counts, minlength=1)
+        spelt = np.array([len(s) > 0 for s in subwords], dtype=bool)
+        by_first = np.bincount(first, counts * spelt, minlength=1)
         common = np.argsort(-by_first, kind="stable")[:CLASSES - 3]
         class_of = np.full(len(by_first), OTHER)
         class_of[common] = np.arange(len(common)) + 3
-        classes = class_of[first]
+        classes = np.where(spelt, class_of[first], OTHER)
         classes[[w == END for w in words]] = END_CLASS
         in_class = np.bincount(classes, counts, minlength=CLASSES)
         self.share = in_class + 0.5
@@ -214,7 +229,7 @@ class Lexicon:
         self.share /= self.share.sum()
         self.index = {w: i for i, w in enumerate(words)}
         self.classes = np.append(classes, RARE)
-        self.within = np.append(np.log10(counts / in_class[classes]), 0.0)
+        self.within = np.zeros(len(words) + 1)
         self.base = np.append(unigram(counts), 0.0)
 
     def look_up(self, texts: list[list[bytes]]) -> np.ndarray:
@@ -222,6 +237,10 @@ class Lexicon:
         flat = [w for text in texts for w in text]
         return np.fromiter(map(self.index.get, flat, repeat(-1)), dtype=np.int64, count=len(flat))
 
+    def starts(self, words: list[bytes]) -> np.ndarray:
+        """What the speller takes each word to start as."""
+        return np.minimum(self.classes[self.look_up([words])], NAMED)
+
 
 def _with_subwords(words: DataFrame, tokenizer_json: str) -> DataFrame:
     """Add ``subwords``, the ids of each word."""
@@ -237,36 +256,24 @@ def _with_subwords(words: DataFrame, tokenizer_json: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Totals:
-    """Sums over all training tokens, and over those of rare words."""
+    """Training tokens and distinct training words, and the least count of a common word."""
 
     tokens: int
     words: int
-    once: int
-    twice: int
-    rare_tokens: int
-    rare_words: int
+    least: float
 
     def unigram(self, count: np.ndarray) -> np.ndarray:
         """log10 of the add-one probability of words with these counts."""
         return np.log10((count + 1) / (self.tokens + self.words + 1))
 
-    def rare_share(self, count: Column) -> Column:
-        """Share of a rare word in its class, by absolute discounting.
 
-        What seen words give up goes to the words not seen yet, evenly.  How many
-        these are is Chao's estimate from the words seen once and twice, one at least.
-        """
-        discount = (self.once + 1) / (self.once + 2 * self.twice + 2)
-        unseen = max(1.0, (self.once + 1) ** 2 / (2 * (self.twice + 1)))
-        new = (discount * self.rare_words + 1) / unseen
-        return F.when(count > 0, count - discount).otherwise(new) / (self.rare_tokens + 1)
+def learn_lexicon(words: DataFrame) -> tuple[Lexicon, list[bytes], Totals]:
+    """Collect the commonest words: those above the smallest count that keeps them within ``HEAD_WORDS``.
 
-
-def learn_lexicon(counts: DataFrame, tokenizer_json: str) -> tuple[Lexicon, Totals]:
-    """Collect the commonest words: those above the smallest count that keeps them within ``HEAD_WORDS``."""
-    tokens, words, once, twice = counts.agg(
-        F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first()
-    sizes = (counts.where(F.col("c") >= LEAST_COUNT).groupBy("c").count()
+    Also returns their subwords, in the lexicon's order.
+    """
+    tokens, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
+    sizes = (words.where(F.col("c") >= LEAST_COUNT).groupBy("c").count()
              .orderBy(F.desc("c")).limit(HEAD_WORDS).collect())
     least, held = math.inf, 0
     for row in sizes:
@@ -274,11 +281,80 @@ def learn_lexicon(counts: DataFrame, tokenizer_json: str) -> tuple[Lexicon, Tota
         if held > HEAD_WORDS:
             break
         least = row["c"]
-    head = _with_subwords(counts.where(F.col("c") >= F.lit(float(least))), tokenizer_json).toPandas().sort_values("word")
+    head = words.where(F.col("c") >= F.lit(float(least))).toPandas().sort_values("word")
     common = head["c"].to_numpy(dtype=np.float64)
-    totals = Totals(tokens, words, once, twice, tokens - int(common.sum()), words - len(head))
-    return Lexicon([bytes(w) for w in head["word"]], common, [bytes(s) for s in head["subwords"]],
-                   totals.rare_tokens, totals.unigram), totals
+    totals = Totals(tokens, distinct, float(least))
+    subwords = [bytes(s) for s in head["subwords"]]
+    return Lexicon([bytes(w) for w in head["word"]], common, subwords, tokens - int(common.sum()), totals.unigram), subwords, totals
+
+
+def average(copies: DataFrame, flat: np.ndarray) -> np.ndarray:
+    """Mean of the networks that tasks have trained, by what each has ``seen``; ``flat`` if there is none.
+
+    ``copies`` has the rows of ``in_parts``.
+    """
+
+    def mean(parts: pd.DataFrame) -> pd.DataFrame:
+        weights = np.array([np.frombuffer(w, dtype=np.float32) for w in parts["weights"]])
+        return pd.DataFrame({"part": parts["part"].iloc[:1], "weights": [
+            np.average(weights, axis=0, weights=parts["seen"]).astype(np.float32).tobytes()]})
+
+    found = copies.groupBy("part").applyInPandas(mean, "part int, weights binary").toPandas().sort_values("part")
+    return np.frombuffer(b"".join(found["weights"]), dtype=np.float32).copy() if len(found) else flat
+
+
+def in_parts(flat: np.ndarray, seen: float) -> pd.DataFrame:
+    """One trained network, as rows of ``part``, ``seen`` and ``weights``."""
+    parts = [flat[at:at + WEIGHTS_AT_ONCE].tobytes() for at in range(0, len(flat), WEIGHTS_AT_ONCE)]
+    return pd.DataFrame({"part": range(len(parts)), "seen": float(seen), "weights": parts})
+
+
+def count_subwords(words: DataFrame, vocabulary: int) -> np.ndarray:
+    """How often each id of the vocabulary occurs in the training words."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(vocabulary)
+        for batch in batches:
+            total += np.bincount(np.frombuffer(b"".join(batch["subwords"]), dtype="<u4"),
+                                 np.repeat(batch["c"], batch["subwords"].map(len) // 4), vocabulary)
+        held = np.flatnonzero(total)
+        yield pd.DataFrame({"id": held, "c": total[held]})
+
+    found = (words.where("c > 0").select("subwords", "c").mapInPandas(count, "id int, c double")
+             .groupBy("id").agg(F.sum("c").alias("c")).toPandas())
+    return np.bincount(found["id"], found["c"], vocabulary)
+
+
+def train_speller(words: DataFrame, lexicon, totals: Totals, vocabulary: int) -> Speller:
+    """Train on every training word, by averaging the networks of all tasks after each round.
+
+    A word comes up the more often the commoner it is, spread over tasks and
+    rounds, and its weights add up to its count.  ``lexicon`` is the broadcast lexicon.
+    """
+    speller = Speller(count_subwords(words, vocabulary), totals.tokens, NAMED + 1)
+    each = max(1, totals.tokens) / max(1, totals.words, LEAST_SPELLINGS)
+    copies = max(1, round((totals.words + totals.tokens / each) / SPELLINGS_PER_COPY))
+    rows = (words.where((F.col("c") > 0) & (F.col("word") != F.lit(END)))
+            .withColumn("times", F.ceil(F.col("c") / F.lit(each)))
+            .withColumn("time", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+            .select("word", "subwords", (F.col("c") / F.col("times")).alias("weight"), F.xxhash64("word", "time").alias("place")))
+    for turn, rate in enumerate(SPELLING_RATES):
+        def train(batches: Iterator[pd.DataFrame], start: Speller = speller, rate: float = rate) -> Iterator[pd.DataFrame]:
+            net = start.copy()
+            seen = 0.0
+            for batch in batches:
+                starts = lexicon.value.starts(batch["word"].tolist())
+                context, target, word = net.positions(batch["subwords"].tolist(), starts, starts == NAMED)
+                net.train(context, target, batch["weight"].to_numpy()[word], rate)
+                seen += batch["weight"].sum()
+            if seen:
+                yield in_parts(net.flat, seen)
+
+        own = rows.where(F.pmod("place", F.lit(len(SPELLING_RATES))) == turn)
+        trained = own.repartition(copies).sortWithinPartitions("place").drop("place").mapInPandas(
+            train, "part int, seen double, weights binary")
+        speller = speller.copy(average(trained, speller.flat))
+    return speller
 
 
 def train_network(texts: DataFrame, lexicon, share: np.ndarray) -> Network:
@@ -306,13 +382,10 @@ def train_network(texts: DataFrame, lexicon, share: np.ndarray) -> Network:
                           np.frombuffer(b"".join(batch["target"]), dtype=np.uint8).reshape(-1, SCORED))
                 seen += len(batch)
             if seen:
-                yield pd.DataFrame({"seen": [seen], "weights": [net.flat.tolist()]})
+                yield in_parts(net.flat, seen)
 
-        copies = rows.where(F.col("round") == turn).select("context", "target").mapInPandas(train, "seen long, weights array<float>")
-        mean = (copies.select("seen", F.posexplode("weights").alias("i", "w")).groupBy("i")
-                .agg((F.sum(F.col("w").cast("double") * F.col("seen")) / F.sum("seen")).alias("w")).toPandas())
-        if len(mean):
-            flat = mean.sort_values("i")["w"].to_numpy(dtype=np.float32)
+        flat = average(rows.where(F.col("round") == turn).select("context", "target").mapInPandas(
+            train, "part int, seen double, weights binary"), flat)
     return Network(flat)
 
 
@@ -326,10 +399,13 @@ def score_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """
     sc = docs.sparkSession.sparkContext
     learned = docs.where(~is_held_out(F.col("doc_id")))
-    counts = keep(count_words(learned), "word-counts")
-    words, totals = learn_lexicon(counts, tokenizer_json)
-    lexicon = sc.broadcast(words)
-    network = train_network(learned, lexicon, words.share)
+    words = keep(_with_subwords(count_words(docs), tokenizer_json), "words")
+    common, subwords, totals = learn_lexicon(words)
+    speller = train_speller(words, sc.broadcast(common), totals, Tokenizer.from_str(tokenizer_json).get_vocab_size())
+    starts = np.minimum(common.classes[:-1], NAMED)
+    common.within[:-1] = np.where(common.classes[:-1] == END_CLASS, 0.0, speller.log10(subwords, starts, starts == NAMED))
+    lexicon = sc.broadcast(common)
+    network = train_network(learned, lexicon, common.share)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = lexicon.value
@@ -360,12 +436,15 @@ def score_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         score, "doc_id long, n_tokens long, n_common long, base double, score double, rare array<binary>")
         .withColumn("row", F.monotonically_increasing_id()), "common-scores")
 
-    uses = parts.select("row", F.explode("rare").alias("word"))
-    count = F.coalesce("c", F.lit(0))
-    scored = uses.join(counts, "word", "left").select(
-        "row", (count > 0).cast("long").alias("seen"),
-        F.log10((count + 1) / F.lit(float(totals.tokens + totals.words + 1))).alias("rare_base"),
-        F.log10(totals.rare_share(count)).alias("rare_score"))
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rare = np.full(len(batch), RARE)
+            yield batch[["word", "c"]].assign(rare_score=speller.log10(batch["subwords"].tolist(), rare, rare == NAMED))
+
+    spelt = words.where(F.col("c") < F.lit(totals.least)).mapInPandas(spell, "word binary, c long, rare_score double")
+    scored = parts.select("row", F.explode("rare").alias("word")).join(spelt, "word").select(
+        "row", (F.col("c") > 0).cast("long").alias("seen"),
+        F.log10((F.col("c") + 1) / F.lit(float(totals.tokens + totals.words + 1))).alias("rare_base"), "rare_score")
     sums = (scored.groupBy("row")
             .agg(*(F.sum(c).alias(c) for c in ("seen", "rare_base", "rare_score"))))
     zero = F.lit(0.0)
