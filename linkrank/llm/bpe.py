@@ -21,10 +21,12 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,6 +37,10 @@ from linkrank.llm.words import words
 PLAIN_TEXT = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 #: How the tokenizer splits such text once it is in lower case.
 PLAIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+#: The same for many pieces at once, each ended by a line feed.
+PLAIN_WORDS = re.compile(PLAIN_WORD.pattern + r"|\n")
+#: Stands for the line feed among the ids of such pieces; no vocabulary is as large.
+PIECE_END = 0xFFFFFFFF
 
 LATIN_LETTERS = [c for c in map(chr, range(0xDF, 0x100)) if c.isalpha()]
 
@@ -187,29 +193,39 @@ def library_pieces(tokenizer_json: str) -> Callable[[list[bytes]], dict[bytes, b
         {**spec, "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": [],
          "post_processor": None, "truncation": None, "padding": None}))
     byte_signs = latin_byte_signs(tokenizer)
+    letters = set(LATIN_LETTERS)
     ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(end)]] = True
 
     def ids(rules: Tokenizer, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in rules.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_words(found: list[str]) -> Iterator[tuple[str, bytes]]:
+    def in_signs(text: str) -> str:
+        for letter in set(text) & letters:  # no letter's signs are among these letters
+            text = text.replace(letter, byte_signs[ord(letter)])
+        return text
+
+    def encode_words(found: list[str]) -> Iterator[bytes]:
         for start in range(0, len(found), WORDS_AT_ONCE):
-            group = found[start:start + WORDS_AT_ONCE]
-            signs = [word if word.isascii() else word.translate(byte_signs) for word in group]
-            together = ids(only_merges, [" ".join(signs)])[0]
+            together = ids(only_merges, [in_signs(" ".join(found[start:start + WORDS_AT_ONCE]))])[0]
             stops = (4 * (np.flatnonzero(ends_word[together]) + 1)).tolist()
             raw = together.tobytes()
-            yield from zip(group, [raw[a:b] for a, b in pairwise([0, *stops])], strict=True)
+            yield from [raw[a:b] for a, b in pairwise([0, *stops])]
 
     def encode(pieces: list[bytes]) -> dict[bytes, bytes]:
-        parts = [*map(plain_words, pieces)]
-        words_of = {piece: found for piece, found in zip(pieces, parts, strict=True) if found is not None}
-        known = dict(encode_words(list(set(chain.from_iterable(words_of.values())))))
-        other = [piece for piece, found in zip(pieces, parts, strict=True) if found is None]
-        out = {piece: known[found[0]] if len(found) == 1 else b"".join([known[w] for w in found])
-               for piece, found in words_of.items()}
-        return out | {piece: own.tobytes() for piece, own in zip(other, ids(tokenizer, [p.decode() for p in other]), strict=True)}
+        column = pa.array(pieces, pa.binary()).cast(pa.string())
+        is_plain = pc.and_(pc.match_substring_regex(column, f"^{PLAIN_TEXT.pattern}$"),
+                           pc.invert(pc.match_substring(column, "<|"))).to_pylist()
+        plain, other = [*compress(pieces, is_plain)], [piece for piece, own in zip(pieces, is_plain, strict=True) if not own]
+        found = PLAIN_WORDS.findall(b"\n".join([*plain, b""]).decode().lower())
+        distinct = [*set(found) - {"\n"}]
+        known = dict(zip(distinct, encode_words(distinct), strict=True))
+        known["\n"] = struct.pack("<I", PIECE_END)
+        raw = b"".join(map(known.__getitem__, found))
+        stops = (4 * np.flatnonzero(np.frombuffer(raw, dtype="<u4") == PIECE_END)).tolist()
+        out = dict(zip(plain, [raw[a + 4:b] for a, b in pairwise([-4, *stops])], strict=True))
+        out.update(zip(other, [own.tobytes() for own in ids(tokenizer, [p.decode() for p in other])], strict=True))
+        return out
 
     return encode
 
@@ -223,17 +239,21 @@ class PieceCache[Encoded]:
 
     def __call__(self, texts: list[list[bytes]]) -> Iterator[list[Encoded]]:
         """What each text's pieces are encoded as, in order."""
-        found = [[*map(self.known.get, pieces)] for pieces in texts]
-        new = {p for pieces, own in zip(texts, found, strict=True) for p, v in zip(pieces, own, strict=True) if v is None}
-        if len(self.known) + len(new) > CACHE_SIZE:
-            wanted = set().union(*texts)
-            self.known = {p: v for p, v in self.known.items() if p in wanted}
+        pieces = list(set().union(*texts))
+        found = dict(zip(pieces, self.look_up(pieces), strict=True))
+        for own in texts:
+            yield [*map(found.__getitem__, own)]
+
+    def look_up(self, pieces: list[bytes]) -> list[Encoded]:
+        """What each of these distinct pieces is encoded as."""
         gc.disable()  # nothing here is cyclic, and scans of the large tables would take half the time
-        latest = self.encode(list(new))
-        self.known |= latest
+        new = [piece for piece in pieces if piece not in self.known]
+        if len(self.known) + len(new) > CACHE_SIZE:
+            self.known = {piece: self.known[piece] for piece in pieces if piece in self.known}
+        self.known |= self.encode(new)
+        found = [*map(self.known.__getitem__, pieces)]
         gc.enable()
-        for pieces, own in zip(texts, found, strict=True):
-            yield [latest[p] if v is None else v for p, v in zip(pieces, own, strict=True)]
+        return found
 
     def forget(self) -> None:
         """Free the table, for the operators whose tasks the same worker runs next."""

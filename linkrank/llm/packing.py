@@ -16,19 +16,24 @@ import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.bpe import in_steps, library_cache
 from linkrank.llm.storage import keep
-from linkrank.llm.words import words
+from linkrank.llm.words import as_bytes, split_texts
 from linkrank.session import shuffle_partitions
 
 CAPACITY = 4096
 END_ID = 1
+#: Characters of text that a task splits and encodes together.
+CHARS_AT_ONCE = 16_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -39,13 +44,18 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache = library_cache(tokenizer_json)
         for batch in batches:
-            for part in in_steps(batch["text"].tolist()):
-                found = cache([words(t) for t in batch["text"].iloc[part]])
+            for part in in_steps(batch["text"].tolist(), CHARS_AT_ONCE):
+                found, lengths = split_texts(batch["text"].iloc[part].tolist())
+                found = found.dictionary_encode()
+                # The ids of all texts, one after the other, and where those of each text end.
+                ids = pa.array(cache.look_up(as_bytes(found.dictionary)), pa.large_binary()).take(found.indices)
+                ends = np.append(0, np.cumsum(pc.binary_length(ids)))[np.append(0, np.cumsum(lengths))].tolist()
+                raw = memoryview(ids.buffers()[2] or b"")
                 rows = []
-                for doc_id, encoded in zip(batch["doc_id"].iloc[part], found, strict=True):
-                    ids = b"".join([*encoded, struct.pack("<I", END_ID)])
-                    for i, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        piece = ids[at:at + 4 * capacity]
+                for doc_id, (start, end) in zip(batch["doc_id"].iloc[part], pairwise(ends), strict=True):
+                    own = b"".join([raw[start:end], struct.pack("<I", END_ID)])
+                    for i, at in enumerate(range(0, len(own), 4 * capacity)):
+                        piece = own[at:at + 4 * capacity]
                         rows.append((doc_id, i, at // 4, len(piece) // 4, zlib.crc32(piece)))
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
         cache.forget()
