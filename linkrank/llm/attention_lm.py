@@ -15,13 +15,14 @@ training text.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,7 +30,7 @@ from tokenizers import Tokenizer
 from linkrank.llm.bpe import in_steps, library_pieces
 from linkrank.llm.speller import Speller
 from linkrank.llm.storage import keep
-from linkrank.llm.words import lower_words
+from linkrank.llm.words import as_bytes, split_texts
 
 #: The token after a text's last word; no word holds a line feed.
 END = b"\n"
@@ -37,8 +38,8 @@ END = b"\n"
 HEAD_WORDS = 150_000
 #: Words seen less often are always rare, so that the network learns where new words come up.
 LEAST_COUNT = 3
-#: Word counts that a task gathers before it passes them on.
-COUNTED_WORDS = 400_000
+#: Characters of text that a task splits and counts together.
+CHARS_AT_ONCE = 16_000_000
 
 CLASSES = 128
 OTHER, RARE, END_CLASS, START, PAD = 0, 1, 2, CLASSES, CLASSES + 1
@@ -180,9 +181,9 @@ def windows(classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def training_windows(texts: list[str | None], lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """All windows of each text: ``CONTEXT`` ids, and the ``SCORED`` ids to predict, PAD after the text's end."""
-    tokens = [[*lower_words(text), END] for text in texts]
-    classes = lexicon.classes[lexicon.look_up(tokens)]
-    context, scored, real = windows(classes, np.array([*map(len, tokens)], dtype=np.int64))
+    at, lengths, _ = lexicon.read(texts)
+    classes = lexicon.classes[at]
+    context, scored, real = windows(classes, lengths)
     return context.astype(np.uint8), np.where(real, classes[scored], PAD).astype(np.uint8)
 
 
@@ -195,16 +196,16 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``c``: how often each token of the whole texts occurs in those to learn from."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[bytes] = Counter()
+        texts = 0
         for batch in batches:
-            for held_out, text in zip(batch["held_out"], batch["text"], strict=True):
-                found = lower_words(text)
-                counts.update(dict.fromkeys(found, 0) if held_out else found)
-                if len(counts) > COUNTED_WORDS:
-                    yield pd.DataFrame({"word": list(counts.keys()), "c": list(counts.values())})
-                    counts = Counter()
-            counts[END] += int((~batch["held_out"]).sum())
-        yield pd.DataFrame({"word": list(counts.keys()), "c": list(counts.values())})
+            learned = ~batch["held_out"].to_numpy(dtype=bool)
+            texts += int(learned.sum())
+            for part in in_steps(batch["text"].tolist(), CHARS_AT_ONCE):
+                found, lengths = split_texts(batch["text"].iloc[part].tolist(), lower=True)
+                found = found.dictionary_encode()
+                own = found.indices.to_numpy()[np.repeat(learned[part], lengths)]
+                yield pd.DataFrame({"word": as_bytes(found.dictionary), "c": np.bincount(own, minlength=len(found.dictionary))})
+        yield pd.DataFrame({"word": [END], "c": [texts]})
 
     return (docs.select(is_held_out(F.col("doc_id")).alias("held_out"), "text").mapInPandas(count, "word binary, c long")
             .groupBy("word").agg(F.sum("c").alias("c")))
@@ -228,6 +229,7 @@ class Lexicon:
         self.share[RARE] += rare_tokens
         self.share /= self.share.sum()
         self.index = {w: i for i, w in enumerate(words)}
+        self.column = pa.array(words, pa.binary()).cast(pa.string())
         self.classes = np.append(classes, RARE)
         self.within = np.zeros(len(words) + 1)
         self.base = np.append(unigram(counts), 0.0)
@@ -237,6 +239,16 @@ class Lexicon:
         flat = [w for text in texts for w in text]
         return np.fromiter(map(self.index.get, flat, repeat(-1)), dtype=np.int64, count=len(flat))
 
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Positions of all tokens of these texts as in ``look_up``, how many each text has, and the rare ones."""
+        found, lengths = split_texts(texts, lower=True)
+        at = pc.index_in(found, value_set=self.column)
+        rare = as_bytes(found.filter(at.is_null()))
+        ends, end = np.cumsum(lengths), self.index.get(END, -1)
+        if end < 0:
+            rare = np.insert(np.array(rare, dtype=object), np.append(0, np.cumsum(at.is_null()))[ends], END).tolist()
+        return np.insert(at.fill_null(-1).to_numpy().astype(np.int64), ends, end), lengths + 1, rare
+
     def starts(self, words: list[bytes]) -> np.ndarray:
         """What the speller takes each word to start as."""
         return np.minimum(self.classes[self.look_up([words])], NAMED)
@@ -410,10 +422,8 @@ def score_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = lexicon.value
         for batch in batches:
-            for part in in_steps(batch["text"].tolist(), 1_000_000):
-                tokens = [[*lower_words(t), END] for t in batch["text"].iloc[part]]
-                lengths = np.array([*map(len, tokens)])
-                at = known.look_up(tokens)
+            for part in in_steps(batch["text"].tolist()):
+                at, lengths, rare = known.read(batch["text"].iloc[part].tolist())
                 classes = known.classes[at]
                 context, scored, real = windows(classes, lengths)
                 values = np.empty(len(at))
@@ -422,15 +432,14 @@ def score_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                     found = network.log10(context[rows], classes[scored[rows]])
                     values[scored[rows][real[rows]]] = found[real[rows]]
                 starts = np.cumsum(lengths) - lengths
-                rare = at < 0
+                n_rare = np.add.reduceat(at < 0, starts, dtype=np.int64)
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[part].to_numpy(),
                     "n_tokens": lengths,
-                    "n_common": lengths - np.add.reduceat(rare, starts, dtype=np.int64),
+                    "n_common": lengths - n_rare,
                     "base": np.add.reduceat(known.base[at], starts),
                     "score": np.add.reduceat(values + known.within[at], starts),
-                    "rare": [[text[i] for i in np.flatnonzero(rare[s:s + len(text)]).tolist()]
-                             for s, text in zip(starts.tolist(), tokens, strict=True)]})
+                    "rare": [rare[a:b] for a, b in pairwise([0, *np.cumsum(n_rare).tolist()])]})
 
     parts = keep(docs.select("doc_id", "text").mapInPandas(
         score, "doc_id long, n_tokens long, n_common long, base double, score double, rare array<binary>")

@@ -26,9 +26,13 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8").lower().split() if text else []
 
 
-def split_texts(texts: list[str | None]) -> tuple[pa.StringArray, np.ndarray]:
-    """The words of all texts, one after the other, and how many each text has; none for null."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(pa.array(texts, pa.string()), ""))
+def split_texts(texts: list[str | None], lower: bool = False) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts, one after the other, and how many each text has; none for null.
+
+    With ``lower``, A-Z are in lower case.
+    """
+    column = pc.fill_null(pa.array(texts, pa.string()), "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(column) if lower else column)
     found = lists.flatten()
     real = pc.not_equal(pc.binary_length(found), 0)  # white space at either end of a text gives an empty word there
     before = np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False)))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from linkrank.llm.bpe import library_pieces, tokenizer_json
-from linkrank.llm.words import as_bytes, split_texts, words
+import numpy as np
 from tokenizers import Tokenizer
 
+from linkrank.llm.attention_lm import END, Lexicon
+from linkrank.llm.bpe import library_pieces, tokenizer_json
+from linkrank.llm.words import as_bytes, lower_words, split_texts, words
+
 TEXTS = [None, "", " ", "\t\n\x0b\x0c\r ", "river", " river  stone\r\n", "a\x1cb\x1fc\x85d\xa0e f g\x00", "É é ß Ġ 水 \U0001f600"]
 
 
@@ -22,3 +25,14 @@ def test_pieces_encoded_together_equal_the_tokenizer():
     for piece in pieces:
         ids = own.encode(piece, add_special_tokens=False).ids
         assert found[piece.encode()] == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
+def test_reading_texts_looks_up_every_token():
+    for known in ([END, b"a", b"river"], [b"a", b"river"]):  # the end of a text can be rare too
+        lexicon = Lexicon(known, np.ones(len(known)), [w.ljust(4, b"\0")[:4] for w in known], 5, np.log10)
+        texts = [*TEXTS, "A River b", None, "b a"]
+        tokens = [[*lower_words(t), END] for t in texts]
+        at, lengths, rare = lexicon.read(texts)
+        assert at.tolist() == lexicon.look_up(tokens).tolist()
+        assert lengths.tolist() == [*map(len, tokens)]
+        assert rare == [w for own in tokens for w in own if w not in known]
